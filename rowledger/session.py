@@ -65,9 +65,65 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under :func:`scratch_root` for one run of a job."""
+    """A new, unused folder name under :func:`scratch_root` for one run of a job.
+
+    The folder is not created here; the writer that fills it creates it.
+    """
     root = scratch_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The connector classes run inside executor Python processes. Where the
+    package is not installed on the executors, a zip of it is added with
+    ``addPyFile`` once per Spark application.
+    """
+    import zipfile
+
+    ctx = spark.sparkContext
+    app = ctx.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    holder = tempfile.mkdtemp(prefix="rowledger-pkg-")
+    archive = os.path.join(holder, "rowledger.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    ctx.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def run_concurrently(spark: SparkSession, fn, items, workers: int | None = None) -> list:
+    """Apply ``fn`` to every item from a pool of driver threads, results in input order.
+
+    Used to submit many small, independent Spark jobs (one per load request)
+    at once so the cluster stays busy. Each thread makes the session active on
+    its JVM side, which formats registered with the session need.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if not items:
+        return []
+    jvm_session = spark._jsparkSession
+    session_cls = spark._jvm.org.apache.spark.sql.SparkSession
+
+    def call(item):
+        session_cls.setActiveSession(jvm_session)
+        return fn(item)
+
+    width = workers or max(spark.sparkContext.defaultParallelism, 1)
+    with ThreadPoolExecutor(max_workers=min(width, len(items))) as pool:
+        return list(pool.map(call, items))
