@@ -50,11 +50,16 @@ def partition_progress(stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFram
 
 
 def dedup_landed(stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFrame:
-    """Exactly-once view: per (checkpoint, partition, row) the first landed row."""
+    """Exactly-once view: per (checkpoint, partition, row) the first landed row.
+
+    First means least ``landed_at``, then least text, then least epoch, then
+    least run id, so the choice is deterministic even for rows landed at the
+    same instant by two runs.
+    """
     rows = generator_rows_by_checkpoint(stream_rows, sink_jobs)
     first = F.min_by(
         F.struct("job_id", "epoch_id", "string_value", "landed_at"),
-        F.struct("landed_at", "string_value", "epoch_id"),
+        F.struct("landed_at", "string_value", "epoch_id", "job_id"),
     )
     return (
         rows.groupBy("checkpoint", "partition", "row")

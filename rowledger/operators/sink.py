@@ -165,4 +165,4 @@ def read_trace(spark: SparkSession, path: str, committed_only: bool = False) ->
     trace = _read(spark, f"{path.rstrip('/')}/trace", TRACE_SCHEMA, TRACE_COLUMNS)
     if not committed_only:
         return trace
-    return committed_trace(trace, read_receipts(spark, path))
+    return committed_trace(trace, read_receipts(spark, path), distinct=False)

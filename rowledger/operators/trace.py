@@ -38,8 +38,14 @@ def committed_tokens(receipts: DataFrame) -> DataFrame:
     )
 
 
-def committed_trace(trace: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Trace lines that a commit counted, columns unchanged, exact repeats once."""
+def committed_trace(trace: DataFrame, receipts: DataFrame, distinct: bool = True) -> DataFrame:
+    """Trace lines that a commit counted, columns unchanged.
+
+    With ``distinct`` (the default, for ingested logs where a line can be
+    delivered twice) exact repeats count once. The sink's own tables hold every
+    line exactly as written, so reading them back keeps repeats: two equal
+    input rows are two lines.
+    """
     tokens = committed_tokens(receipts).alias("c")
     lines = trace.where(F.col("task_token").isNotNull() & (F.col("row_text") != ABORT_MARKER)).alias("t")
     cond = (
@@ -47,4 +53,5 @@ def committed_trace(trace: DataFrame, receipts: DataFrame) -> DataFrame:
         & F.col("t.epoch_id").eqNullSafe(F.col("c.epoch_id"))
         & (F.col("t.task_token") == F.col("c.task_token"))
     )
-    return lines.join(tokens, cond, "left_semi").select(*[F.col(f"t.{c}") for c in trace.columns]).distinct()
+    out = lines.join(tokens, cond, "left_semi").select(*[F.col(f"t.{c}") for c in trace.columns])
+    return out.distinct() if distinct else out

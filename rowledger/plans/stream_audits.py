@@ -261,9 +261,9 @@ SELECT checkpoint, partition, max(row) AS last_row, count(DISTINCT row) AS disti
 
 LANDED_ROWS_DEDUP_SQL = _PARSE + """
 SELECT checkpoint, partition, row,
-  arg_min(job_id, (landed_at, string_value, epoch_id)) AS job_id,
-  arg_min(epoch_id, (landed_at, string_value, epoch_id)) AS epoch_id,
-  arg_min(string_value, (landed_at, string_value, epoch_id)) AS string_value,
+  arg_min(job_id, (landed_at, string_value, epoch_id, job_id)) AS job_id,
+  arg_min(epoch_id, (landed_at, string_value, epoch_id, job_id)) AS epoch_id,
+  arg_min(string_value, (landed_at, string_value, epoch_id, job_id)) AS string_value,
   min(landed_at) AS landed_at
 FROM gen GROUP BY ALL
 """
