@@ -100,6 +100,11 @@ def write_trace(
     return job
 
 
+def stream_job_id(checkpoint: str) -> str:
+    """The job id of a streaming query: stable for the life of its checkpoint."""
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, checkpoint.rstrip("/")))
+
+
 def stream_trace(
     df: DataFrame,
     path: str | None,
@@ -107,13 +112,15 @@ def stream_trace(
     output_mode: str = "append",
     columns: Sequence[str] | None = None,
     query_name: str | None = None,
+    job_id: str | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Start a streaming query that writes ``df`` through the trace sink.
 
-    Lines and receipts carry the streaming query id as ``job_id`` (stable across
-    restarts on the same checkpoint) and the micro-batch id as ``epoch_id``.
-    Append and complete modes use the streaming writer; update mode writes each
+    Lines and receipts carry ``job_id`` (by default derived from the checkpoint
+    location, so every run of the query, and an epoch whose tasks all failed,
+    record the same id) and the micro-batch id as ``epoch_id``. Append and
+    complete modes use the streaming writer; update mode writes each
     micro-batch through the batch writer, recorded as that epoch. ``trigger``
     takes the keyword arguments of ``DataStreamWriter.trigger``.
     """
@@ -122,6 +129,7 @@ def stream_trace(
         raise ValueError(f"unknown output mode {output_mode!r}")
     spark = df.sparkSession
     _ensure_registered(spark)
+    job = job_id or stream_job_id(checkpoint)
     writer = rendered(df, columns).writeStream.outputMode(label.lower()).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -129,17 +137,19 @@ def stream_trace(
         writer = writer.trigger(**trigger)
     if label == "Update":
         def write_epoch(batch: DataFrame, epoch: int) -> None:
-            ctx = batch.sparkSession.sparkContext
-            query_id = ctx.getLocalProperty("sql.streaming.queryId")
-            w = batch.write.format("trace").mode("append").option("mode", label).option("epoch_id", str(epoch))
-            if query_id:
-                w = w.option("job_id", query_id)
+            w = (
+                batch.write.format("trace")
+                .mode("append")
+                .option("mode", label)
+                .option("epoch_id", str(epoch))
+                .option("job_id", job)
+            )
             if path:
                 w = w.option("path", path)
             w.save()
 
         return writer.foreachBatch(write_epoch).start()
-    writer = writer.format("trace").option("mode", label)
+    writer = writer.format("trace").option("mode", label).option("job_id", job)
     if path:
         writer = writer.option("path", path)
     return writer.start()

@@ -73,38 +73,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
-
-    The connector classes run inside executor Python processes. Where the
-    package is not installed on the executors, a zip of it is added with
-    ``addPyFile`` once per Spark application.
-    """
-    import zipfile
-
-    ctx = spark.sparkContext
-    app = ctx.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    holder = tempfile.mkdtemp(prefix="rowledger-pkg-")
-    archive = os.path.join(holder, "rowledger.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(package_dir):
-            if "__pycache__" in folder:
-                continue
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
-    ctx.addPyFile(archive)
-    _SHIPPED.add(app)
-
-
 def run_concurrently(spark: SparkSession, fn, items, workers: int | None = None) -> list:
     """Apply ``fn`` to every item from a pool of driver threads, results in input order.
 

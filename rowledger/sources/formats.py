@@ -9,11 +9,12 @@ value raises a clear error instead of producing placeholder rows.
 ``df.write.format("trace")`` and ``df.writeStream.format("trace")`` send every
 row through the diagnostic sink. Options:
 
-* ``path``: folder of the trace and receipts tables (see
-  :mod:`rowledger.sources.trace_store`). Without a path the sink prints its
+* ``path``: folder of the trace and receipts tables (layout below). Without
+  a path the sink prints its
   lines, one per row, to the executors' standard output.
 * ``job_id``: the id recorded with every line; a fresh id per batch write by
-  default, the streaming query id for streams.
+  default, the streaming query id for streams (pass a stable id instead, so an
+  epoch whose tasks all failed is still recorded under the query's id).
 * ``mode``: the save or output mode to record (Spark's Python writers only
   distinguish append and overwrite, so the mode is passed as a label).
 * ``epoch_id``: records a batch write as one epoch of a stream (used when a
@@ -22,14 +23,22 @@ row through the diagnostic sink. Options:
 The input is expected to be a single ``row_text`` column rendered by
 :func:`rowledger.operators.sink.write_trace`; other inputs are rendered here
 column by column with Arrow's text casts.
+
+Read back with :func:`rowledger.operators.sink.read_trace` and
+:func:`rowledger.operators.sink.read_receipts`.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
 import threading
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -46,6 +55,144 @@ ABORT_MARKER = ">>> ABORTED <<<"
 SEQUENCE_BATCH_ROWS = 65536
 
 
+# ---------------------------------------------------------------- sink file layout
+#
+# Under the sink's ``path``:
+#
+#     trace/job_id=<job>/part-<epoch>-<partition>-<attempt>-<token>.parquet
+#     receipts/job_id=<job>/<batch|epoch-N>-committed.parquet
+#     receipts/job_id=<job>/<batch|epoch-N>-aborted-<uuid>.parquet
+#
+# Every task attempt writes its own trace file, named by a fresh task token, so
+# a retried or replayed task never overwrites another attempt's lines. A
+# failing attempt ends its file with the abort marker. Committed receipts of an
+# epoch are one file, replaced atomically by a repeated commit of that epoch,
+# so a commit applied twice leaves one set. Files are written with Arrow's
+# filesystem layer, which reaches local disks, HDFS and object stores alike; on
+# a cluster ``path`` must be shared storage.
+
+TRACE_ARROW = pa.schema(
+    [
+        ("epoch_id", pa.int64()),
+        ("partition_id", pa.int32()),
+        ("attempt_number", pa.int32()),
+        ("task_token", pa.string()),
+        ("row_text", pa.string()),
+        ("written_at", pa.timestamp("us", tz="UTC")),
+    ]
+)
+
+RECEIPT_ARROW = pa.schema(
+    [
+        ("epoch_id", pa.int64()),
+        ("mode", pa.string()),
+        ("status", pa.string()),
+        ("partition_id", pa.int32()),
+        ("attempt_number", pa.int32()),
+        ("task_token", pa.string()),
+        ("row_count", pa.int64()),
+        ("reported_at", pa.timestamp("us", tz="UTC")),
+    ]
+)
+
+_SAFE_ID = re.compile(r"^[A-Za-z0-9_.\-]+$")
+
+
+def check_job_id(job_id: str) -> str:
+    if not job_id or not _SAFE_ID.match(job_id):
+        raise ValueError(f"job_id must be letters, digits, '.', '_' or '-', got {job_id!r}")
+    return job_id
+
+
+def now_utc() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def _epoch_tag(epoch_id: int | None) -> str:
+    return "batch" if epoch_id is None else f"epoch-{epoch_id:020d}"
+
+
+class TraceFile:
+    """The trace lines of one task attempt, streamed to one Parquet file."""
+
+    def __init__(self, root: str, job_id: str, epoch_id, partition_id: int, attempt: int, token: str):
+        self.fs, base = _filesystem(root)
+        folder = f"{base}/trace/job_id={job_id}"
+        self.final = f"{folder}/part-{_epoch_tag(epoch_id)}-{partition_id:05d}-{attempt}-{token}.parquet"
+        self.folder = folder
+        self.meta = (epoch_id, partition_id, attempt, token)
+        self.writer = None
+        self.rows = 0
+
+    def _open(self):
+        if self.writer is None:
+            self.fs.create_dir(self.folder, recursive=True)
+            self.writer = pq.ParquetWriter(self.fs.open_output_stream(self.final), TRACE_ARROW)
+
+    def write(self, texts: pa.Array) -> None:
+        n = len(texts)
+        if n == 0:
+            return
+        self._open()
+        epoch_id, partition_id, attempt, token = self.meta
+        stamp = now_utc()
+        table = pa.table(
+            [
+                pa.array([epoch_id] * n, pa.int64()),
+                pa.array([partition_id] * n, pa.int32()),
+                pa.array([attempt] * n, pa.int32()),
+                pa.array([token] * n, pa.string()),
+                texts.cast(pa.string()),
+                pa.array([stamp] * n, pa.timestamp("us", tz="UTC")),
+            ],
+            schema=TRACE_ARROW,
+        )
+        self.writer.write_table(table)
+        self.rows += n
+
+    def close(self) -> None:
+        if self.writer is not None:
+            self.writer.close()
+            self.writer = None
+
+
+def write_receipts(root: str, job_id: str, epoch_id, status: str, receipts: list[dict]) -> None:
+    """Write one receipts file; committed receipts of an epoch replace the earlier set."""
+    fs, base = _filesystem(root)
+    folder = f"{base}/receipts/job_id={job_id}"
+    fs.create_dir(folder, recursive=True)
+    stamp = now_utc()
+    cols = {name: [] for name in RECEIPT_ARROW.names}
+    for r in receipts:
+        cols["epoch_id"].append(epoch_id)
+        cols["mode"].append(r.get("mode"))
+        cols["status"].append(status)
+        cols["partition_id"].append(r.get("partition_id"))
+        cols["attempt_number"].append(r.get("attempt_number"))
+        cols["task_token"].append(r.get("task_token"))
+        cols["row_count"].append(r.get("row_count"))
+        cols["reported_at"].append(stamp)
+    table = pa.table(cols, schema=RECEIPT_ARROW)
+    tag = _epoch_tag(epoch_id)
+    if status == "committed":
+        final = f"{folder}/{tag}-committed.parquet"
+    else:
+        final = f"{folder}/{tag}-{status}-{uuid.uuid4().hex}.parquet"
+    # Write under a hidden name first so readers never see a partial file,
+    # then move it into place (replacing an earlier commit of the same epoch).
+    tmp = f"{folder}/_tmp-{uuid.uuid4().hex}.parquet"
+    with fs.open_output_stream(tmp) as out:
+        pq.write_table(table, out)
+    fs.move(tmp, final)
+
+
+
 # ---------------------------------------------------------------- options
 
 
@@ -204,8 +351,6 @@ def _trace_task(options: dict, epoch_id, iterator) -> TraceReceipt:
     import pyarrow as pa
     from pyspark import TaskContext
 
-    from rowledger.sources.trace_store import TraceFile
-
     ctx = TaskContext.get()
     pid, attempt = ctx.partitionId(), ctx.attemptNumber()
     job_id = options.get("job_id") or ctx.getLocalProperty("sql.streaming.queryId") or "unknown"
@@ -238,8 +383,6 @@ def _trace_task(options: dict, epoch_id, iterator) -> TraceReceipt:
 
 def _finish(options: dict, mode: str, epoch_id, messages, status: str) -> None:
     """Record the receipts of a job or epoch commit/abort."""
-    from rowledger.sources.trace_store import write_receipts
-
     done = [m for m in messages if m is not None]
     job_id = options.get("job_id") or (done[0].job_id if done else "unknown")
     receipts = [
@@ -308,8 +451,6 @@ class TraceSink(DataSource):
         return "trace"
 
     def _options(self) -> dict:
-        from rowledger.sources.trace_store import check_job_id
-
         opts = {k.lower(): v for k, v in dict(self.options).items()}
         if opts.get("job_id"):
             check_job_id(opts["job_id"])
@@ -330,14 +471,21 @@ _REGISTER_LOCK = threading.Lock()
 
 
 def register(spark: SparkSession) -> None:
-    """Register the ``sequence`` and ``trace`` formats with the session (once)."""
-    from rowledger.session import ship_package
+    """Register the ``sequence`` and ``trace`` formats with the session (once).
+
+    This module is self-contained and is pickled by value, so the Python
+    processes that run the connectors (on executors, and next to the driver
+    for streaming sources) need nothing of this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
 
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     key = (spark.sparkContext.applicationId, id(spark))
     with _REGISTER_LOCK:
         if key in _REGISTERED:
             return
-        ship_package(spark)
         spark.dataSource.register(SequenceSource)
         spark.dataSource.register(TraceSink)
         _REGISTERED.add(key)
