@@ -21,7 +21,7 @@ def strict_int(value: Column) -> Column:
     # Leading zeros do not change the value; strip them before the length test
     # so that a long run of zeros cannot overflow the cast.
     significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-    magnitude = F.when(F.length(significant) <= 10, significant.cast("bigint"))
+    magnitude = F.when(F.length(significant) <= 10, significant.try_cast("bigint"))
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
     well_formed = value.rlike(r"^[+-]?[0-9]+$")
     return F.when(
