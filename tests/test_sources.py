@@ -108,8 +108,10 @@ def test_microbatch_by_name_offsets_and_text(spark):
     assert len(texts) == 12
     assert 'Partition: 1 || Row 4 in range of ({"rowNum":3} through {"rowNum":6}]' in texts
     assert 'Partition: 2 || Row 3 in range of ({"rowNum":0} through {"rowNum":3}]' in texts
+    import json
+
     with open(f"{checkpoint}/offsets/1") as fh:
-        assert fh.read().strip().endswith('{"rowNum":6}')
+        assert json.loads(fh.read().strip().splitlines()[-1]) == {"rowNum": 6}
 
 
 def test_paced_stream_bounded_rows(spark):
