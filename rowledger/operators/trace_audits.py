@@ -341,3 +341,48 @@ def continuous_pacing_violations(trace: DataFrame, sink_jobs: DataFrame, per_epo
         .agg(F.countDistinct("n").alias("rows"))
         .where(F.col("rows") > per_epoch)
     )
+
+
+def job_write_rate(trace: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per job: committed lines, the span of their writing times and lines per second."""
+    rows = committed_trace(trace, receipts).where(F.col("written_at").isNotNull())
+    agg = rows.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("written_at").alias("first_write"),
+        F.max("written_at").alias("last_write"),
+    )
+    seconds = (F.unix_micros("last_write") - F.unix_micros("first_write")) / F.lit(1_000_000.0)
+    return agg.select(
+        "job_id",
+        "rows",
+        "first_write",
+        "last_write",
+        seconds.alias("seconds"),
+        F.when(seconds > 0, F.col("rows") / seconds).alias("rows_per_second"),
+    )
+
+
+def attempt_commit_lag(trace: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per committed receipt: seconds from the attempt's last traced line to the receipt."""
+    last = (
+        trace.where(F.col("task_token").isNotNull() & F.col("written_at").isNotNull())
+        .groupBy("job_id", "epoch_id", "task_token")
+        .agg(F.max("written_at").alias("last_write"))
+    )
+    rec = (
+        committed_receipts(receipts)
+        .where(F.col("task_token").isNotNull())
+        .groupBy("job_id", "epoch_id", "partition_id", "task_token")
+        .agg(F.max("reported_at").alias("reported_at"))
+    )
+    j = _null_safe_join(rec, last, ["job_id", "epoch_id", "task_token"], ["epoch_id"], "inner")
+    lag = (F.unix_micros("l.reported_at") - F.unix_micros("r.last_write")) / F.lit(1_000_000.0)
+    return j.select(
+        F.col("l.job_id").alias("job_id"),
+        F.col("l.epoch_id").alias("epoch_id"),
+        F.col("l.partition_id").alias("partition_id"),
+        F.col("l.task_token").alias("task_token"),
+        F.col("r.last_write").alias("last_write"),
+        F.col("l.reported_at").alias("reported_at"),
+        lag.alias("lag_seconds"),
+    )

@@ -239,6 +239,16 @@ def microbatch_trace_size_check(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def job_write_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: committed lines per second of writing time."""
+    return ta.job_write_rate(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "commit_receipts"))
+
+
+def attempt_commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed task receipt: seconds between the attempt's last line and its receipt."""
+    return ta.attempt_commit_lag(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "commit_receipts"))
+
+
 def continuous_pacing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous-source partitions that traced more than two rows in a one-second epoch."""
     return ta.continuous_pacing_violations(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "sink_jobs"))
@@ -438,3 +448,21 @@ SELECT c.job_id, c.epoch_id, runs.expected_rows, c.committed_rows, coalesce(t.tr
   runs.expected_rows = c.committed_rows AND c.committed_rows = coalesce(t.traced_rows, 0) AS ok
 FROM c JOIN runs USING (job_id) LEFT JOIN t ON t.job_id = c.job_id AND t.epoch_id IS NOT DISTINCT FROM c.epoch_id
 """
+
+JOB_WRITE_RATE_SQL = _CT + """
+SELECT job_id, count(*) AS rows, min(written_at) AS first_write, max(written_at) AS last_write,
+  (epoch_us(max(written_at)) - epoch_us(min(written_at))) / 1e6 AS seconds,
+  CASE WHEN max(written_at) > min(written_at)
+       THEN count(*) / ((epoch_us(max(written_at)) - epoch_us(min(written_at))) / 1e6) END AS rows_per_second
+FROM ct WHERE written_at IS NOT NULL GROUP BY job_id
+"""
+
+ATTEMPT_COMMIT_LAG_SQL = """
+WITH l AS (SELECT job_id, epoch_id, task_token, max(written_at) AS last_write FROM trace_rows
+           WHERE task_token IS NOT NULL AND written_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT job_id, epoch_id, partition_id, task_token, max(reported_at) AS reported_at FROM commit_receipts
+      WHERE lower(trim(status)) = 'committed' AND task_token IS NOT NULL GROUP BY ALL)
+SELECT r.job_id, r.epoch_id, r.partition_id, r.task_token, l.last_write, r.reported_at,
+  (epoch_us(r.reported_at) - epoch_us(l.last_write)) / 1e6 AS lag_seconds
+FROM r JOIN l ON l.job_id = r.job_id AND l.epoch_id IS NOT DISTINCT FROM r.epoch_id AND l.task_token = r.task_token
+"""
