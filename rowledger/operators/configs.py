@@ -54,13 +54,28 @@ def _source_formats(format_names: DataFrame) -> DataFrame:
     ).select("name_key", "role", F.col("fmt.defaults").alias("defaults"))
 
 
-def _option(options: Column, defaults: Column, key: str) -> Column:
-    """The last value given for ``key`` (case-insensitive), else its default."""
-    given = F.filter(F.coalesce(options, F.array()), lambda o: F.lower(o["key"]) == F.lit(key))
-    default = F.filter(F.coalesce(defaults, F.array()), lambda o: F.lower(o["key"]) == F.lit(key))
-    return F.when(F.size(given) > 0, F.try_element_at(given, F.lit(-1))["value"]).otherwise(
-        F.try_element_at(default, F.lit(-1))["value"]
-    )
+OPTION_KEYS = ("partitions", "rowsperpartition", "start", "end")
+
+
+def _last_values(options: Column) -> Column:
+    """One pass over an option list: per known key, whether it was given and its last value."""
+    empty = F.struct(*[F.lit(False).alias(f"has_{k}") for k in OPTION_KEYS],
+                     *[F.lit(None).cast("string").alias(k) for k in OPTION_KEYS])
+
+    def step(acc: Column, o: Column) -> Column:
+        key = F.lower(o["key"])
+        return F.struct(
+            *[(acc[f"has_{k}"] | (key == k)).alias(f"has_{k}") for k in OPTION_KEYS],
+            *[F.when(key == k, o["value"]).otherwise(acc[k]).alias(k) for k in OPTION_KEYS],
+        )
+
+    return F.aggregate(F.coalesce(options, F.array().cast(options_type())), empty, step)
+
+
+def options_type():
+    from rowledger.tables import OPTION_LIST
+
+    return OPTION_LIST
 
 
 def resolve_configs(source_configs: DataFrame, format_names: DataFrame) -> DataFrame:
@@ -79,18 +94,21 @@ def resolve_configs(source_configs: DataFrame, format_names: DataFrame) -> DataF
 
     uses_rows = F.col("role").isin("batch_source", "microbatch_source")
     is_cont = F.col("role") == "continuous_source"
-    raw = {
-        key: _option(F.col("options"), F.col("defaults"), key)
-        for key in ("partitions", "rowsperpartition", "start", "end")
-    }
-    parsed = joined.select(
-        "config_id",
-        "format",
-        "options",
-        "role",
-        *[raw[k].alias(f"raw_{k}") for k in raw],
-        *[strict_int(raw[k]).alias(f"int_{k}") for k in raw],
+    # Given values and defaults are folded once each; the steps below are
+    # separate projections so no lookup is repeated inside the checks.
+    folded = joined.select(
+        "config_id", "format", "options", "role",
+        _last_values(F.col("options")).alias("_given"),
+        _last_values(F.col("defaults")).alias("_default"),
+    )
+    raw = folded.select(
+        "config_id", "format", "options", "role",
+        *[
+            F.when(F.col(f"_given.has_{k}"), F.col(f"_given.{k}")).otherwise(F.col(f"_default.{k}")).alias(f"raw_{k}")
+            for k in OPTION_KEYS
+        ],
     )
+    parsed = raw.select("*", *[strict_int(F.col(f"raw_{k}")).alias(f"int_{k}") for k in OPTION_KEYS])
 
     p, r, s, e = (F.col(f"int_{k}") for k in ("partitions", "rowsperpartition", "start", "end"))
     bad_int = (
