@@ -27,7 +27,10 @@ def run_lineage(sink_jobs: DataFrame, max_rounds: int | None = None) -> DataFram
     cycle; its root and depth are null. Lineage is cut with ``checkpoint()``
     every few rounds.
     """
+    from rowledger.session import scratch_root
+
     spark = sink_jobs.sparkSession
+    scratch_root(spark)  # checkpoint() below needs the session's shared folder
     jobs = sink_jobs.select("job_id", "resumed_from")
     known = jobs.select(F.col("job_id").alias("parent"))
     edges = jobs.join(known, jobs["resumed_from"] == known["parent"], "left").select(

@@ -141,6 +141,8 @@ def trace_ingest_validation(spark: SparkSession, data_dir: str, out_dir: str | N
     """Split raw trace lines into a clean table and a quarantine table by reason."""
     out = out_dir or fresh_folder(spark, "trace-ingest")
     classified = ta.classify_trace_lines(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "sink_jobs"))
+    # Both tables are written from one checkpointed classification, so the
+    # input is read and classified once.
     classified = classified.checkpoint(eager=True)
     classified.where(F.col("reason") == "valid").drop("reason").write.parquet(f"{out}/clean")
     classified.where(F.col("reason") != "valid").write.parquet(f"{out}/quarantine")
