@@ -130,6 +130,8 @@ def stream_trace(
     spark = df.sparkSession
     _ensure_registered(spark)
     job = job_id or stream_job_id(checkpoint)
+    if "continuous" in trigger:
+        return _console_trace(df, job, checkpoint, label, columns, query_name, trigger)
     writer = rendered(df, columns).writeStream.outputMode(label.lower()).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -155,6 +157,34 @@ def stream_trace(
     return writer.start()
 
 
+def _console_trace(df, job, checkpoint, label, columns, query_name, trigger) -> StreamingQuery:
+    """Trace lines of a continuous-trigger query, printed by Spark's console sink.
+
+    Under a continuous trigger Python writers cannot commit, so lines are built
+    in the JVM and printed; they carry the job and writer partition, but no
+    attempt number or receipts (run the query with a processing-time trigger
+    for those).
+    """
+    line = F.concat(
+        F.lit(f"JobId: {job} | Partition: "),
+        F.spark_partition_id().cast("string"),
+        F.lit(" | *** "),
+        render_row_text(df, columns),
+        F.lit(" ***"),
+    )
+    writer = (
+        df.select(line.alias("line"))
+        .writeStream.format("console")
+        .outputMode(label.lower())
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def _read(spark: SparkSession, folder: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     try:
         df = spark.read.schema(schema).option("basePath", folder).parquet(folder)

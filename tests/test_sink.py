@@ -96,3 +96,41 @@ def test_stream_append_and_update(spark):
     assert sorted(r.row_text for r in read_trace(spark, path, True).where(F.col("job_id") == job2).collect()) == [
         "[a,3]", "[b,1]"]
     assert {r.mode for r in read_receipts(spark, path).where(F.col("job_id") == job2).collect()} == {"Update"}
+
+
+def test_integer_rows(spark):
+    path = _path()
+    df = spark.createDataFrame([(i,) for i in range(1, 11)], "value int not null")
+    write_trace(df, path, mode="Append")
+    assert sorted(r.row_text for r in read_trace(spark, path, True).collect()) == sorted(f"[{i}]" for i in range(1, 11))
+
+
+def test_continuous_trigger_runs_on_console(spark):
+    import os
+    import time
+
+    from rowledger.sources.sequence import paced_stream
+
+    checkpoint = tempfile.mkdtemp()
+    commits = os.path.join(checkpoint, "commits")
+
+    def committed():
+        return len([n for n in os.listdir(commits) if n.isdigit()]) if os.path.isdir(commits) else 0
+
+    q = stream_trace(paced_stream(spark, 1, 0, 3, rows_per_second=10), None, checkpoint, continuous="1 second")
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline and committed() < 2:
+            time.sleep(0.5)
+        assert q.isActive and q.exception() is None
+    finally:
+        q.stop()
+    assert committed() >= 2
+
+
+def test_source_schema(spark):
+    from rowledger.sources.formats import register
+
+    register(spark)
+    df = spark.read.format("sequence").load()
+    assert df.schema.simpleString() == "struct<string_value:string>"
