@@ -1,4 +1,4 @@
-"""Connector formats loadable by name: ``sequence`` (source) and ``trace`` (sink).
+"""Connector formats loadable by name: ``sequence`` and ``paced`` (sources), ``trace`` (sink).
 
 ``spark.read.format("sequence")`` and ``spark.readStream.format("sequence")``
 load the numbered-row source with the options ``partitions`` and
@@ -6,6 +6,11 @@ load the numbered-row source with the options ``partitions`` and
 validated when the DataFrame is defined, before any row is read; an invalid
 value raises a clear error instead of producing placeholder rows.
 
+``spark.readStream.format("paced")`` loads the paced source (options
+``partitions``, ``start``, ``end``, ``rowsPerSecond``, ``origin``) with one
+checkpointed offset per partition, ``{"partitionOffsets":[{"partition":p,
+"offset":n},...]}``, so a restart resumes every partition from its own row.
+
 ``df.write.format("trace")`` and ``df.writeStream.format("trace")`` send every
 row through the diagnostic sink. Options:
 
@@ -313,6 +318,123 @@ class SequenceSource(DataSource):
         return _SequenceStreamReader(*self._parsed())
 
 
+# ---------------------------------------------------------------- paced source
+
+
+def paced_options(options) -> tuple[int, int, int, int, int | None]:
+    partitions = _strict_int("partitions", options.get("partitions", "5"))
+    start = _strict_int("start", options.get("start", "0"))
+    end = _strict_int("end", options.get("end", "1000000"))
+    rate = _strict_int("rowsPerSecond", options.get("rowspersecond", "2"))
+    origin = options.get("origin")
+    if partitions <= 0:
+        raise ValueError(f"option partitions must be greater than 0, got {partitions}")
+    if end <= start:
+        raise ValueError(f"option end must be greater than start, got start={start}, end={end}")
+    if rate <= 0:
+        raise ValueError(f"option rowsPerSecond must be greater than 0, got {rate}")
+    return partitions, start, end, rate, None if origin in (None, "") else int(origin)
+
+
+@dataclass
+class _PacedSlice(InputPartition):
+    partition: int  # 1-based label
+    lo: int  # rows lo+1 .. hi
+    hi: int
+    start: int
+    end: int
+
+
+def _paced_offsets(values: dict) -> dict:
+    return {"partitionOffsets": [{"partition": p, "offset": values[p]} for p in sorted(values)]}
+
+
+def _by_partition(offset: dict) -> dict:
+    # Matched by the partition field, whatever the list order.
+    return {int(e["partition"]): int(e["offset"]) for e in offset["partitionOffsets"]}
+
+
+class _PacedStreamReader(DataSourceStreamReader):
+    """Each partition counts up from ``start + 1`` at ``rowsPerSecond`` and stops at ``end``.
+
+    The offset keeps one position per partition, the last row it reached. The
+    pace is measured from ``origin`` (milliseconds since the epoch, by default
+    the moment the reader is created): by time ``t`` a partition may have
+    reached ``start + (t - origin) * rate``, capped at ``end``. Restarted runs
+    of one query should pass the same ``origin``, so the position computed
+    after a restart is never behind the checkpointed one.
+    """
+
+    def __init__(self, partitions: int, start: int, end: int, rate: int, origin: int | None):
+        import time
+
+        self.p, self.start, self.end, self.rate = partitions, start, end, rate
+        self.origin = origin if origin is not None else int(time.time() * 1000)
+        self.reached = {}
+
+    def initialOffset(self):
+        return _paced_offsets({p: self.start for p in range(1, self.p + 1)})
+
+    def latestOffset(self):
+        import time
+
+        elapsed = max(0, int(time.time() * 1000) - self.origin)
+        paced = min(self.end, self.start + elapsed * self.rate // 1000)
+        return _paced_offsets(
+            {p: max(paced, self.reached.get(p, self.start)) for p in range(1, self.p + 1)}
+        )
+
+    def partitions(self, start, end):
+        lo, hi = _by_partition(start), _by_partition(end)
+        slices = []
+        for p in range(1, self.p + 1):
+            first = lo.get(p, self.start)
+            last = max(first, min(hi.get(p, first), self.end))
+            self.reached[p] = max(self.reached.get(p, self.start), last)
+            slices.append(_PacedSlice(p, first, last, self.start, self.end))
+        return slices
+
+    def read(self, partition):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for first in range(partition.lo, partition.hi, SEQUENCE_BATCH_ROWS):
+            last = min(first + SEQUENCE_BATCH_ROWS, partition.hi)
+            rows = pa.array(np.arange(first + 1, last + 1, dtype=np.int64)).cast(pa.string())
+            head = f"Partition: {partition.partition} || Row "
+            tail = f" in range of {partition.start} and {partition.end}"
+            text = pc.binary_join_element_wise(head, rows, tail, "")
+            yield pa.RecordBatch.from_arrays([text], names=["string_value"])
+
+    def commit(self, end):
+        return None
+
+
+class PacedSource(DataSource):
+    """The paced source by name: ``readStream.format("paced")`` with per-partition offsets.
+
+    Options ``partitions`` (5), ``start`` (0), ``end`` (1000000),
+    ``rowsPerSecond`` (2) and ``origin``; validated when the DataFrame is
+    defined. Runs under micro-batch triggers (a processing-time trigger of one
+    second gives one epoch per second).
+    """
+
+    @classmethod
+    def name(cls):
+        return "paced"
+
+    def _parsed(self):
+        return paced_options({k.lower(): v for k, v in dict(self.options).items()})
+
+    def schema(self):
+        self._parsed()
+        return "string_value string"
+
+    def streamReader(self, schema: StructType):
+        return _PacedStreamReader(*self._parsed())
+
+
 # ---------------------------------------------------------------- trace sink
 
 
@@ -487,5 +609,6 @@ def register(spark: SparkSession) -> None:
         if key in _REGISTERED:
             return
         spark.dataSource.register(SequenceSource)
+        spark.dataSource.register(PacedSource)
         spark.dataSource.register(TraceSink)
         _REGISTERED.add(key)

@@ -92,3 +92,38 @@ def test_repeated_epoch_commit_replaces_receipts(spark):
     assert committed == [(0, "c", 2), (1, "d", 3)]
     aborted = [r for r in rows if r.status == "aborted"]
     assert len(aborted) == 1 and aborted[0].partition_id is None and aborted[0].epoch_id == 4
+
+
+def test_paced_reader_offsets_by_partition():
+    reader = formats._PacedStreamReader(3, -2, 4, 2, origin=0)
+    assert formats._by_partition(reader.initialOffset()) == {1: -2, 2: -2, 3: -2}
+    # Offsets arrive in any list order; each partition resumes from its own row.
+    start = {"partitionOffsets": [{"partition": 3, "offset": 1}, {"partition": 1, "offset": -1},
+                                  {"partition": 2, "offset": 0}]}
+    end = {"partitionOffsets": [{"partition": 2, "offset": 4}, {"partition": 3, "offset": 9},
+                                {"partition": 1, "offset": 2}]}
+    slices = {s.partition: (s.lo, s.hi) for s in reader.partitions(start, end)}
+    assert slices == {1: (-1, 2), 2: (0, 4), 3: (1, 4)}
+    rows = [t for s in reader.partitions(start, end) for b in reader.read(s) for t in b.column(0).to_pylist()]
+    assert "Partition: 1 || Row 0 in range of -2 and 4" in rows
+    assert "Partition: 3 || Row 4 in range of -2 and 4" in rows and len(rows) == 3 + 4 + 3
+    # The paced position never falls behind a planned one and never passes the end.
+    latest = formats._by_partition(reader.latestOffset())
+    assert all(latest[p] >= slices[p][1] for p in latest) and max(latest.values()) <= 4
+
+
+def test_paced_options_validated():
+    import pytest
+
+    with pytest.raises(ValueError):
+        formats.paced_options({"start": "5", "end": "5"})
+    with pytest.raises(ValueError):
+        formats.paced_options({"partitions": "0"})
+    assert formats.paced_options({}) == (5, 0, 1000000, 2, None)
+
+
+def test_paced_resume_job(spark, sf_small):
+    from rowledger.plans.paced_jobs import CONTINUOUS_RESUME_SQL, continuous_resume
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(continuous_resume(spark, sf_small), sf_small, CONTINUOUS_RESUME_SQL)
