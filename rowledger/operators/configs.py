@@ -22,15 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowledger.functions.integers import strict_int
-
-SOURCE_ROLES = ("batch_source", "microbatch_source", "continuous_source")
-
-# The options each source role reads, as lower-case keys.
-ROLE_KEYS = {
-    "batch_source": ("partitions", "rowsperpartition"),
-    "microbatch_source": ("partitions", "rowsperpartition"),
-    "continuous_source": ("partitions", "start", "end"),
-}
+from rowledger.tables import OPTION_LIST
 
 # Quarantine reasons, in order of precedence.
 REASONS = ("unknown_format", "bad_integer", "out_of_range")
@@ -54,6 +46,8 @@ def _source_formats(format_names: DataFrame) -> DataFrame:
     ).select("name_key", "role", F.col("fmt.defaults").alias("defaults"))
 
 
+# Option keys the source roles read (lower case): batch and micro-batch read
+# partitions and rowsperpartition, continuous reads partitions, start and end.
 OPTION_KEYS = ("partitions", "rowsperpartition", "start", "end")
 
 
@@ -64,18 +58,16 @@ def _last_values(options: Column) -> Column:
 
     def step(acc: Column, o: Column) -> Column:
         key = F.lower(o["key"])
-        return F.struct(
-            *[(acc[f"has_{k}"] | (key == k)).alias(f"has_{k}") for k in OPTION_KEYS],
-            *[F.when(key == k, o["value"]).otherwise(acc[k]).alias(k) for k in OPTION_KEYS],
-        )
 
-    return F.aggregate(F.coalesce(options, F.array().cast(options_type())), empty, step)
+        def is_key(k: str) -> Column:
+            return F.coalesce(key == k, F.lit(False))
 
+        return F.struct(
+            *[(acc[f"has_{k}"] | is_key(k)).alias(f"has_{k}") for k in OPTION_KEYS],
+            *[F.when(is_key(k), o["value"]).otherwise(acc[k]).alias(k) for k in OPTION_KEYS],
+        )
 
-def options_type():
-    from rowledger.tables import OPTION_LIST
-
-    return OPTION_LIST
+    return F.aggregate(F.coalesce(options, F.array().cast(OPTION_LIST)), empty, step)
 
 
 def resolve_configs(source_configs: DataFrame, format_names: DataFrame) -> DataFrame:
