@@ -118,37 +118,49 @@ def receipts_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
     return current
 
 
+def export_committed_trace(rows: DataFrame, out: str) -> None:
+    """Write committed lines to ``out`` partitioned by job, replacing only the jobs written."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("job_id")
+        .parquet(out)
+    )
+
+
 def trace_export_by_job(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export the committed trace partitioned by job; re-exporting replaces each job's part.
 
-    The export runs twice into the same folder with dynamic partition
-    overwrite, so the second run replaces rather than adds.
+    Dynamic partition overwrite replaces the folders of the jobs being written
+    and leaves other jobs' folders alone, so exporting again gives the same
+    folder rather than adding to it.
     """
     out = export_dir or fresh_folder(spark, "trace-export")
-    rows = committed_trace(spark, data_dir)
-    for _ in range(2):
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("job_id")
-            .parquet(out)
-        )
+    export_committed_trace(committed_trace(spark, data_dir), out)
     exported = spark.read.parquet(out)
     return exported.groupBy(F.col("job_id").cast("string").alias("job_id")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def trace_ingest_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split raw trace lines into a clean table and a quarantine table by reason."""
+    """Split raw trace lines into a clean table and a quarantine table by reason.
+
+    One pass: every line is classified once and written once, into
+    ``{out}/table=clean`` (valid lines) or ``{out}/table=quarantine`` (the
+    others, with their reason).
+    """
     out = out_dir or fresh_folder(spark, "trace-ingest")
     classified = ta.classify_trace_lines(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "sink_jobs"))
-    # Both tables are written from one checkpointed classification, so the
-    # input is read and classified once.
-    classified = classified.checkpoint(eager=True)
-    classified.where(F.col("reason") == "valid").drop("reason").write.parquet(f"{out}/clean")
-    classified.where(F.col("reason") != "valid").write.parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").select(F.lit("valid").alias("reason"))
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("reason")
-    return clean.unionByName(quarantined).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    valid = F.col("reason") == "valid"
+    (
+        classified.select(
+            "*", F.when(valid, "clean").otherwise("quarantine").alias("table")
+        )
+        .withColumn("reason", F.when(~valid, F.col("reason")))
+        .write.partitionBy("table")
+        .parquet(out)
+    )
+    landed = spark.read.parquet(out)
+    return landed.groupBy(F.coalesce("reason", F.lit("valid")).alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def daily_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

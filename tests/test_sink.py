@@ -134,3 +134,27 @@ def test_source_schema(spark):
     register(spark)
     df = spark.read.format("sequence").load()
     assert df.schema.simpleString() == "struct<string_value:string>"
+
+
+def test_export_twice_replaces_job_folders(spark, sf_small):
+    from rowledger.plans.trace_audits import committed_trace, export_committed_trace
+
+    out = tempfile.mkdtemp() + "/export"
+    rows = committed_trace(spark, sf_small)
+    export_committed_trace(rows, out)
+    first = sorted(tuple(r) for r in spark.read.parquet(out).groupBy("job_id").count().collect())
+    export_committed_trace(rows, out)
+    second = sorted(tuple(r) for r in spark.read.parquet(out).groupBy("job_id").count().collect())
+    assert first == second and sum(c for _, c in first) == rows.count()
+
+
+def test_ingest_tables(spark, sf_small):
+    from rowledger.plans.trace_audits import trace_ingest_validation
+
+    out = tempfile.mkdtemp() + "/ingest"
+    counts = {r.reason: r.rows for r in trace_ingest_validation(spark, sf_small, out).collect()}
+    clean = spark.read.parquet(out + "/table=clean")
+    quarantine = spark.read.parquet(out + "/table=quarantine")
+    assert clean.count() == counts["valid"]
+    assert quarantine.count() == sum(v for k, v in counts.items() if k != "valid")
+    assert quarantine.where("reason is null").count() == 0
