@@ -158,3 +158,26 @@ def test_ingest_tables(spark, sf_small):
     assert clean.count() == counts["valid"]
     assert quarantine.count() == sum(v for k, v in counts.items() if k != "valid")
     assert quarantine.where("reason is null").count() == 0
+
+
+def test_failed_epoch_is_recorded_then_replayed(spark):
+    from rowledger.sources.sequence import sequence_stream
+
+    path = _path()
+    checkpoint = tempfile.mkdtemp()
+    source = sequence_stream(spark, 3, 2)
+    stream_trace(source, path, checkpoint, "append", once=True).awaitTermination()
+    # Made-up failure: every row of the next epoch raises.
+    failing = source.withColumn("string_value", F.raise_error(F.lit("epoch fails")))
+    with pytest.raises(Exception, match="epoch fails"):
+        stream_trace(failing, path, checkpoint, "append", once=True).awaitTermination()
+    stream_trace(source, path, checkpoint, "append", once=True).awaitTermination()
+    job = stream_job_id(checkpoint)
+    statuses = {(r.epoch_id, r.status) for r in read_receipts(spark, path).where(F.col("job_id") == job).collect()}
+    assert statuses == {(0, "committed"), (1, "aborted"), (1, "committed")}
+    epoch1 = [r.row_text for r in read_trace(spark, path, True).where("epoch_id = 1").collect()]
+    assert sorted(epoch1) == sorted(
+        f'[Partition: {p} || Row {n} in range of ({{"rowNum":2}} through {{"rowNum":4}}]]' for p in (1, 2, 3) for n in (3, 4)
+    )
+    markers = read_trace(spark, path).where((F.col("row_text") == ">>> ABORTED <<<") & (F.col("epoch_id") == 1))
+    assert markers.count() >= 1

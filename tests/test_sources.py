@@ -133,3 +133,14 @@ def test_paced_stream_bounded_rows(spark):
         q.stop()
     rows = {(r.partition, r.row, r.string_value) for r in spark.read.parquet(out).collect()}
     assert rows == {(p, n, f"Partition: {p} || Row {n} in range of -2 and 1") for p in (1, 2) for n in (-1, 0, 1)}
+
+
+def test_microbatch_by_name_default_counts(spark):
+    register(spark)
+    for opts, expected in (({}, 25), ({"partitions": "1"}, 5)):
+        reader = spark.readStream.format("sequence")
+        for k, v in opts.items():
+            reader = reader.option(k, v)
+        name = f"named_{expected}"
+        _run_once(reader.load(), tempfile.mkdtemp(), name)
+        assert spark.table(name).count() == expected
