@@ -91,3 +91,25 @@ def checkpoint_run_summary(sink_jobs: DataFrame, offset_log: DataFrame) -> DataF
         "running",
         F.coalesce("committed_batches", F.lit(0)).cast("bigint").alias("committed_batches"),
     )
+
+
+def restart_downtime(sink_jobs: DataFrame) -> DataFrame:
+    """Per restarted run: how long its query was down between the previous run's stop and this start.
+
+    Runs whose predecessor is unknown are skipped; the gap is null when the
+    predecessor's stop was never recorded, and negative when the runs overlap.
+    """
+    runs = sink_jobs.select("job_id", "checkpoint", "resumed_from", "started_at")
+    prev = sink_jobs.select(
+        F.col("job_id").alias("resumed_from"), F.col("stopped_at").alias("previous_stopped_at")
+    )
+    j = runs.where(F.col("resumed_from").isNotNull()).join(prev, "resumed_from")
+    gap = (F.unix_micros("started_at") - F.unix_micros("previous_stopped_at")) / F.lit(1_000_000.0)
+    return j.select(
+        "job_id",
+        "checkpoint",
+        "resumed_from",
+        "previous_stopped_at",
+        "started_at",
+        gap.alias("downtime_seconds"),
+    )

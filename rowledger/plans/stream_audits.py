@@ -28,6 +28,11 @@ def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return jb.run_lineage(read_table(spark, data_dir, "sink_jobs"))
 
 
+def restart_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restarted run: seconds its query was down before the restart."""
+    return jb.restart_downtime(read_table(spark, data_dir, "sink_jobs"))
+
+
 def checkpoint_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per streaming checkpoint: runs, start times, running, committed batches."""
     return jb.checkpoint_run_summary(read_table(spark, data_dir, "sink_jobs"), read_table(spark, data_dir, "offset_log"))
@@ -152,6 +157,12 @@ SELECT job_id, CASE WHEN cyc THEN NULL ELSE cur END AS root_job_id,
 FROM last
 """
 
+RESTART_DOWNTIME_SQL = """
+SELECT r.job_id, r.checkpoint, r.resumed_from, p.stopped_at AS previous_stopped_at, r.started_at,
+  (epoch_us(r.started_at) - epoch_us(p.stopped_at)) / 1e6 AS downtime_seconds
+FROM sink_jobs r JOIN sink_jobs p ON p.job_id = r.resumed_from
+"""
+
 CHECKPOINT_RUN_SUMMARY_SQL = """
 WITH r AS (SELECT * FROM sink_jobs WHERE checkpoint IS NOT NULL),
 c AS (SELECT r.checkpoint, count(DISTINCT o.batch_id) AS cb FROM offset_log o JOIN r USING (job_id)
