@@ -127,3 +127,21 @@ def test_paced_resume_job(spark, sf_small):
     from tests.compare import assert_same_rows
 
     assert_same_rows(continuous_resume(spark, sf_small), sf_small, CONTINUOUS_RESUME_SQL)
+
+
+def test_with_restarts_retries_a_failed_run():
+    import pytest
+
+    from rowledger.plans.stream_jobs import with_restarts
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise RuntimeError("lost task")  # made-up transient failure
+        return "done"
+
+    assert with_restarts(flaky) == "done" and len(calls) == 3
+    with pytest.raises(RuntimeError):
+        with_restarts(lambda: (_ for _ in ()).throw(RuntimeError("always")), restarts=1)
