@@ -13,8 +13,8 @@ from rowledger.session import fresh_folder
 from rowledger.tables import read_table
 
 
-def _t(spark, d, name):
-    return read_table(spark, d, name)
+def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
 
 
 def committed_trace(spark: SparkSession, data_dir: str) -> DataFrame:

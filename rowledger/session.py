@@ -9,7 +9,6 @@ record it as the session's checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
