@@ -23,12 +23,14 @@ from pyspark.sql.functions import pandas_udf
 
 from rowledger.functions.text import ABORT_MARKER
 
-_OPEN = {"[": "]", "{": "}", "(": ")"}
-_CLOSE = {v: k for k, v in _OPEN.items()}
+# Bracket pairs that enclose commas inside a value, and inside a type name.
+VALUE_BRACKETS = "[]{}()"
+TYPE_BRACKETS = "<>()"
 
 
-def split_top_level(text: str) -> list[str]:
+def split_top_level(text: str, brackets: str = VALUE_BRACKETS) -> list[str]:
     """Split on commas outside brackets and quotes (one line, no outer brackets)."""
+    openers, closers = set(brackets[0::2]), set(brackets[1::2])
     parts, depth, quote, start = [], 0, None, 0
     for i, ch in enumerate(text):
         if quote:
@@ -36,9 +38,9 @@ def split_top_level(text: str) -> list[str]:
                 quote = None
         elif ch == '"':
             quote = ch
-        elif ch in _OPEN:
+        elif ch in openers:
             depth += 1
-        elif ch in _CLOSE and depth > 0:
+        elif ch in closers and depth > 0:
             depth -= 1
         elif ch == "," and depth == 0:
             parts.append(text[start:i])
@@ -52,21 +54,31 @@ def _split_fields(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else split_top_level(t))
 
 
-def schema_fields(spark, schemas: list[str]) -> DataFrame:
-    """``(input_schema, fields)`` with fields as (name, type) for each distinct schema text."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    rows = []
-    for text in schemas:
-        try:
-            parsed = _parse_datatype_string(text)
-            fields = [(f.name, f.dataType.simpleString()) for f in parsed.fields]
-        except Exception:  # an unreadable schema parses no line
-            fields = None
-        rows.append((text, fields))
-    return spark.createDataFrame(
-        rows, "input_schema string, fields array<struct<name:string,type:string>>"
-    )
+def schema_fields_of(text: str | None) -> list[dict] | None:
+    """Fields ``(name, type)`` of a ``struct<name:type,...>`` schema text, or None if unreadable.
+
+    Types are kept as written (``bigint``, ``array<float>``, ``decimal(10,2)``).
+    """
+    if text is None:
+        return None
+    body = text.strip()
+    if not (body.lower().startswith("struct<") and body.endswith(">")):
+        return None
+    inner = body[len("struct<"):-1]
+    if not inner:
+        return []
+    fields = []
+    for part in split_top_level(inner, TYPE_BRACKETS):
+        name, sep, kind = part.partition(":")
+        if not sep or not name.strip() or not kind.strip():
+            return None
+        fields.append({"name": name.strip(), "type": kind.strip().lower()})
+    return fields
+
+
+@pandas_udf(T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])))
+def _schema_fields(texts: pd.Series) -> pd.Series:
+    return texts.map(schema_fields_of)
 
 
 def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
@@ -77,12 +89,10 @@ def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
 
     # The splitting UDF is shipped by value, so executors need nothing installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = trace.sparkSession
-    schemas = [r.input_schema for r in sink_jobs.select("input_schema").distinct().collect()]
+    jobs = sink_jobs.select("job_id", _schema_fields(F.col("input_schema")).alias("fields"))
     lines = (
         trace.where(F.col("row_text") != ABORT_MARKER)
-        .join(sink_jobs.select("job_id", "input_schema"), "job_id")
-        .join(schema_fields(spark, schemas), "input_schema")
+        .join(jobs, "job_id")
         .where(F.col("fields").isNotNull())
     )
     body = F.regexp_extract("row_text", r"^\[(.*)\]$", 1)

@@ -149,3 +149,13 @@ def test_field_parse_round_trip(spark, sf_small):
         .select("row_text", F.concat(F.lit("["), F.concat_ws(",", F.col("f.v")), F.lit("]")).alias("again"))
     )
     assert rebuilt.where(F.col("row_text") != F.col("again")).count() == 0
+
+
+def test_schema_fields_of():
+    from rowledger.operators.row_fields import schema_fields_of
+
+    assert schema_fields_of("struct<a:bigint,b:array<float>,c:decimal(10,2)>") == [
+        {"name": "a", "type": "bigint"}, {"name": "b", "type": "array<float>"}, {"name": "c", "type": "decimal(10,2)"}]
+    assert schema_fields_of("struct<m:map<string,int>,s:struct<x:int,y:string>>")[1]["type"] == "struct<x:int,y:string>"
+    assert schema_fields_of("struct<>") == []
+    assert schema_fields_of("not a schema") is None and schema_fields_of(None) is None
