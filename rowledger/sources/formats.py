@@ -124,12 +124,18 @@ def _epoch_tag(epoch_id: int | None) -> str:
 
 
 class TraceFile:
-    """The trace lines of one task attempt, streamed to one Parquet file."""
+    """The trace lines of one task attempt, streamed to one Parquet file.
+
+    The file is written under a hidden in-progress name and moved to its final
+    name when closed, so an attempt whose executor dies mid-write leaves no
+    half-written file where readers look.
+    """
 
     def __init__(self, root: str, job_id: str, epoch_id, partition_id: int, attempt: int, token: str):
         self.fs, base = _filesystem(root)
         folder = f"{base}/trace/job_id={job_id}"
         self.final = f"{folder}/part-{_epoch_tag(epoch_id)}-{partition_id:05d}-{attempt}-{token}.parquet"
+        self.pending = f"{folder}/_inprogress-{token}.parquet"
         self.folder = folder
         self.meta = (epoch_id, partition_id, attempt, token)
         self.writer = None
@@ -138,7 +144,7 @@ class TraceFile:
     def _open(self):
         if self.writer is None:
             self.fs.create_dir(self.folder, recursive=True)
-            self.writer = pq.ParquetWriter(self.fs.open_output_stream(self.final), TRACE_ARROW)
+            self.writer = pq.ParquetWriter(self.fs.open_output_stream(self.pending), TRACE_ARROW)
 
     def write(self, texts: pa.Array) -> None:
         n = len(texts)
@@ -149,12 +155,12 @@ class TraceFile:
         stamp = now_utc()
         table = pa.table(
             [
-                pa.array([epoch_id] * n, pa.int64()),
-                pa.array([partition_id] * n, pa.int32()),
-                pa.array([attempt] * n, pa.int32()),
-                pa.array([token] * n, pa.string()),
+                pa.repeat(pa.scalar(epoch_id, pa.int64()), n),
+                pa.repeat(pa.scalar(partition_id, pa.int32()), n),
+                pa.repeat(pa.scalar(attempt, pa.int32()), n),
+                pa.repeat(pa.scalar(token, pa.string()), n),
                 texts.cast(pa.string()),
-                pa.array([stamp] * n, pa.timestamp("us", tz="UTC")),
+                pa.repeat(pa.scalar(stamp, pa.timestamp("us", tz="UTC")), n),
             ],
             schema=TRACE_ARROW,
         )
@@ -165,6 +171,7 @@ class TraceFile:
         if self.writer is not None:
             self.writer.close()
             self.writer = None
+            self.fs.move(self.pending, self.final)
 
 
 def write_receipts(root: str, job_id: str, epoch_id, status: str, receipts: list[dict]) -> None:

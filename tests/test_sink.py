@@ -181,3 +181,16 @@ def test_failed_epoch_is_recorded_then_replayed(spark):
     )
     markers = read_trace(spark, path).where((F.col("row_text") == ">>> ABORTED <<<") & (F.col("epoch_id") == 1))
     assert markers.count() >= 1
+
+
+def test_half_written_attempt_is_invisible(spark):
+    import os
+
+    path = _path()
+    job = write_trace(sequence_table(spark, 2, 2), path, mode="Append")
+    # Made-up leftover of an attempt whose executor died mid-write: not valid Parquet.
+    folder = os.path.join(path, "trace", f"job_id={job}")
+    with open(os.path.join(folder, "_inprogress-deadbeef.parquet"), "wb") as fh:
+        fh.write(b"PAR1 truncated")
+    assert read_trace(spark, path).count() == 4
+    assert read_trace(spark, path, committed_only=True).count() == 4
