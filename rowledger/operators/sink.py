@@ -195,9 +195,29 @@ def _read(spark: SparkSession, folder: str, schema: T.StructType, columns: list[
     return df.select(*columns)
 
 
-def read_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """The sink's receipts: one row per task receipt of every job or epoch commit/abort."""
-    return _read(spark, f"{path.rstrip('/')}/receipts", RECEIPTS_SCHEMA, RECEIPT_COLUMNS)
+def read_receipts(spark: SparkSession, path: str, latest_commit_only: bool = True) -> DataFrame:
+    """The sink's receipts: one row per task receipt of every job or epoch commit/abort.
+
+    A repeated commit of an epoch adds a newer set of committed receipts; by
+    default only the latest committed set per (job, epoch) is returned, so a
+    commit applied twice counts once. Aborted receipts are always returned.
+    """
+    receipts = _read(spark, f"{path.rstrip('/')}/receipts", RECEIPTS_SCHEMA, RECEIPT_COLUMNS)
+    if not latest_commit_only:
+        return receipts
+    committed = receipts.where(F.col("status") == "committed")
+    latest = committed.groupBy("job_id", "epoch_id").agg(F.max("reported_at").alias("_latest"))
+    keep = (
+        committed.alias("c")
+        .join(
+            latest.alias("l"),
+            (F.col("c.job_id") == F.col("l.job_id"))
+            & F.col("c.epoch_id").eqNullSafe(F.col("l.epoch_id"))
+            & (F.col("c.reported_at") == F.col("l._latest")),
+        )
+        .select(*[F.col(f"c.{c}") for c in RECEIPT_COLUMNS])
+    )
+    return keep.unionByName(receipts.where(F.col("status") != "committed"))
 
 
 def read_trace(spark: SparkSession, path: str, committed_only: bool = False) -> DataFrame:

@@ -65,16 +65,17 @@ SEQUENCE_BATCH_ROWS = 65536
 # Under the sink's ``path``:
 #
 #     trace/job_id=<job>/part-<epoch>-<partition>-<attempt>-<token>.parquet
-#     receipts/job_id=<job>/<batch|epoch-N>-committed.parquet
-#     receipts/job_id=<job>/<batch|epoch-N>-aborted-<uuid>.parquet
+#     receipts/job_id=<job>/<batch|epoch-N>-<committed|aborted>-<time>-<uuid>.parquet
 #
 # Every task attempt writes its own trace file, named by a fresh task token, so
 # a retried or replayed task never overwrites another attempt's lines. A
-# failing attempt ends its file with the abort marker. Committed receipts of an
-# epoch are one file, replaced atomically by a repeated commit of that epoch,
-# so a commit applied twice leaves one set. Files are written with Arrow's
-# filesystem layer, which reaches local disks, HDFS and object stores alike; on
-# a cluster ``path`` must be shared storage.
+# failing attempt ends its file with the abort marker. Every commit or abort
+# adds one receipts file; a repeated commit of an epoch adds a newer set, and
+# readers keep the latest committed set per (job, epoch), so a commit applied
+# twice counts once. Files are written under hidden in-progress names and moved
+# into place when complete. Everything goes through Arrow's filesystem layer,
+# which reaches local disks, HDFS and object stores alike; on a cluster
+# ``path`` must be shared storage.
 
 TRACE_ARROW = pa.schema(
     [
@@ -175,7 +176,13 @@ class TraceFile:
 
 
 def write_receipts(root: str, job_id: str, epoch_id, status: str, receipts: list[dict]) -> None:
-    """Write one receipts file; committed receipts of an epoch replace the earlier set."""
+    """Write one commit's or abort's receipts as a new file (never replacing one).
+
+    All receipts of one call share one ``reported_at``; a repeated commit of an
+    epoch adds a newer set, and readers keep the latest committed set per
+    (job, epoch). Append-only files behave the same on local disks, HDFS and
+    object stores.
+    """
     fs, base = _filesystem(root)
     folder = f"{base}/receipts/job_id={job_id}"
     fs.create_dir(folder, recursive=True)
@@ -191,18 +198,12 @@ def write_receipts(root: str, job_id: str, epoch_id, status: str, receipts: list
         cols["row_count"].append(r.get("row_count"))
         cols["reported_at"].append(stamp)
     table = pa.table(cols, schema=RECEIPT_ARROW)
-    tag = _epoch_tag(epoch_id)
-    if status == "committed":
-        final = f"{folder}/{tag}-committed.parquet"
-    else:
-        final = f"{folder}/{tag}-{status}-{uuid.uuid4().hex}.parquet"
-    # Write under a hidden name first so readers never see a partial file,
-    # then move it into place (replacing an earlier commit of the same epoch).
-    tmp = f"{folder}/_tmp-{uuid.uuid4().hex}.parquet"
-    with fs.open_output_stream(tmp) as out:
+    final = f"{folder}/{_epoch_tag(epoch_id)}-{status}-{stamp.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex}.parquet"
+    # Written under a hidden name first so readers never see a partial file.
+    pending = f"{folder}/_inprogress-{uuid.uuid4().hex}.parquet"
+    with fs.open_output_stream(pending) as out:
         pq.write_table(table, out)
-    fs.move(tmp, final)
-
+    fs.move(pending, final)
 
 
 # ---------------------------------------------------------------- options
