@@ -76,17 +76,23 @@ def run_concurrently(spark: SparkSession, fn, items, workers: int | None = None)
     """Apply ``fn`` to every item from a pool of driver threads, results in input order.
 
     Used to submit many small, independent Spark jobs (one per load request)
-    at once so the cluster stays busy. Each thread makes the session active on
-    its JVM side, which formats registered with the session need.
+    at once so the cluster stays busy. Every call runs through PySpark's
+    ``inheritable_thread_target``, so each thread gets its own copy of the
+    JVM-side local properties rather than sharing one map with other threads,
+    and each thread makes the session active on its JVM side, which formats
+    registered with the session need.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark import inheritable_thread_target
+
     items = list(items)
     if not items:
         return []
     jvm_session = spark._jsparkSession
     session_cls = spark._jvm.org.apache.spark.sql.SparkSession
 
+    @inheritable_thread_target(spark)
     def call(item):
         session_cls.setActiveSession(jvm_session)
         return fn(item)
