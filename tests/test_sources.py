@@ -144,3 +144,14 @@ def test_microbatch_by_name_default_counts(spark):
         name = f"named_{expected}"
         _run_once(reader.load(), tempfile.mkdtemp(), name)
         assert spark.table(name).count() == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(p=st.integers(1, 5), r=st.integers(1, 70000))
+def test_by_name_equals_native_property(spark, p, r):
+    register(spark)
+    named = spark.read.format("sequence").option("partitions", str(p)).option("rowsPerPartition", str(r)).load()
+    native = sequence_table(spark, p, r)
+    assert named.rdd.getNumPartitions() == p
+    assert named.count() == p * r
+    assert named.exceptAll(native).count() == 0 and native.exceptAll(named).count() == 0
