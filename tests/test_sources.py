@@ -155,3 +155,18 @@ def test_by_name_equals_native_property(spark, p, r):
     assert named.rdd.getNumPartitions() == p
     assert named.count() == p * r
     assert named.exceptAll(native).count() == 0 and native.exceptAll(named).count() == 0
+
+
+def test_microbatch_by_name_equals_native(spark):
+    register(spark)
+
+    def land(df):
+        out, checkpoint = tempfile.mkdtemp() + "/out", tempfile.mkdtemp()
+        for _ in range(2):
+            q = (df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+                 .trigger(once=True).start())
+            q.awaitTermination()
+        return sorted(r[0] for r in spark.read.parquet(out).collect())
+
+    named = spark.readStream.format("sequence").option("partitions", "4").option("rowsPerPartition", "3").load()
+    assert land(named) == land(sequence_stream(spark, 4, 3))
