@@ -43,7 +43,7 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for this session's job output and checkpoints.
 
     Read from ``spark.checkpoint.dir``; when unset in local mode a temporary
-    folder is created and set. On a cluster an unset value is an error, since a
+    folder is created and set as the session's checkpoint folder. On a cluster an unset value is an error, since a
     machine-local folder would not be visible to the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -57,9 +57,8 @@ def scratch_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder) before running jobs"
             )
-        root = tempfile.mkdtemp(prefix="rowledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowledger-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
