@@ -9,6 +9,7 @@ turning negative: non-negative positive-unlabelled learning.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,13 +46,15 @@ def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, lea
           rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit a linear classifier on word sets by the non-negative risk estimator.
 
-    Only words in at least ``least`` toxic texts are used, and only where toxic
-    texts hold them more often than others. ``prior`` is the share of toxic texts.
+    ``prior`` is the share of toxic texts. A word found in toxic texts alone is
+    ``1 / prior`` times as frequent in them as in the unlabelled part, a neutral
+    word just as frequent. Words nearer to the first are used, if at least
+    ``least`` toxic texts hold them.
     """
     prior = min(max(prior, 1e-4), 0.5)
-    count = lambda texts: dict(zip(*np.unique([w for t in texts for w in t], return_counts=True))) if any(texts) else {}
-    inside, around = count(toxic), count(unlabelled)
-    words = sorted(w for w, n in inside.items() if n >= least and n / len(toxic) > 1.5 * (around.get(w, 0) + 1) / (len(unlabelled) + 1))
+    inside, around = (Counter(w for text in texts for w in text) for texts in (toxic, unlabelled))
+    lift = prior**-0.5
+    words = sorted(w for w, n in inside.items() if n >= least and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
     place = {w: i for i, w in enumerate(words)}
 
     def cells(texts):
