@@ -42,19 +42,19 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + sum(map(self.weights.__getitem__, sorted(found)))))))
 
 
-def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, least: int = 5, steps: int = 300,
+def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, least: float = 0.005, steps: int = 300,
           rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit a linear classifier on word sets by the non-negative risk estimator.
 
     ``prior`` is the share of toxic texts. A word found in toxic texts alone is
     ``1 / prior`` times as frequent in them as in the unlabelled part, a neutral
-    word just as frequent. Words nearer to the first are used, if at least
-    ``least`` toxic texts hold them.
+    word just as frequent. Words nearer to the first are used, if three toxic
+    texts and a share of ``least`` of them hold them.
     """
     prior = min(max(prior, 1e-4), 0.5)
     inside, around = (Counter(w for text in texts for w in text) for texts in (toxic, unlabelled))
     lift = prior**-0.5
-    words = sorted(w for w, n in inside.items() if n >= least and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
+    words = sorted(w for w, n in inside.items() if n >= max(3, least * len(toxic)) and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
     place = {w: i for i, w in enumerate(words)}
 
     def cells(texts):
@@ -106,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     rows = map_texts(
         texts, "text", T.StructType([T.StructField("words", T.ArrayType(T.StringType()), False)]),
         lambda batch: [pa.array([sorted(words_of(t)) for t in batch], pa.list_(pa.string()))], keep=["doc_id", "is_toxic"],
-    ).orderBy("doc_id").toArrow()
+    ).toArrow().sort_by("doc_id")
     words, flags = rows["words"].to_pylist(), rows["is_toxic"].to_pylist()
     positive = [w for w, flag in zip(words, flags) if flag]
     # The unlabelled part stands for the whole corpus, so toxic texts are in it at their share.
