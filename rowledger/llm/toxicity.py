@@ -48,13 +48,13 @@ def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, lea
 
     ``prior`` is the share of toxic texts. A word found in toxic texts alone is
     ``1 / prior`` times as frequent in them as in the unlabelled part, a neutral
-    word just as frequent. Words nearer to the first are used, if three toxic
+    word just as frequent. Words nearer to the first are used, if five toxic
     texts and a share of ``least`` of them hold them.
     """
     prior = min(max(prior, 1e-4), 0.5)
     inside, around = (Counter(w for text in texts for w in text) for texts in (toxic, unlabelled))
     lift = prior**-0.5
-    words = sorted(w for w, n in inside.items() if n >= max(3, least * len(toxic)) and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
+    words = sorted(w for w, n in inside.items() if n >= max(5, least * len(toxic)) and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
     place = {w: i for i, w in enumerate(words)}
 
     def cells(texts):
