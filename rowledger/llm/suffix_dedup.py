@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from ..session import scratch_root
 from .text_batches import columns_except, quoted, slices
 
-LEAD = 64
+LEAD = 100
 #: Bytes of one text looked at together; longer texts are taken in overlapping parts.
 PART_BYTES = 1 << 20
 #: Suffixes that a task folds at once.
@@ -42,7 +42,9 @@ SAMPLED_TEXTS = 2_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 STRETCH = "doc long, low int, high int, settled boolean, open boolean"
-SUFFIX = "first long, second long, doc long, low int, high int, repeated boolean"
+#: Suffixes of one task for one bucket travel as packed columns, a third of the size of single rows.
+PACKED = {"first": "<i8", "second": "<i8", "doc": "<i8", "low": "<i4", "span": "<u2", "repeated": "?"}
+SUFFIX = "bucket int, " + ", ".join(f"{c} binary" for c in PACKED)
 
 
 @functools.lru_cache(maxsize=1)
@@ -131,38 +133,65 @@ def _runs(same: np.ndarray) -> np.ndarray:
     return same | np.append(same[1:], False)
 
 
-def _joined(doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge stretches of one text that follow each other."""
+def _joined(doc: np.ndarray, low: np.ndarray, high: np.ndarray, most: int = (1 << 31) - 1) -> tuple[np.ndarray, ...]:
+    """Merge stretches of one text that follow each other, within blocks of ``most`` places."""
+    if not len(doc):
+        return doc, low, high
     order = np.lexsort((low, doc))
     doc, low, high = doc[order], low[order], high[order]
     start = np.ones(len(doc), bool)
-    start[1:] = (doc[1:] != doc[:-1]) | (low[1:] != high[:-1] + 1)
+    start[1:] = (doc[1:] != doc[:-1]) | (low[1:] != high[:-1] + 1) | (low[1:] // most != low[:-1] // most)
     return doc[start], low[start], high[np.append(start[1:], True)]
 
 
-def _batch(columns, names: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
-    fields = [x.split() for x in names.split(", ")]
-    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c).cast(kinds[k]) for c, (_, k) in zip(columns, fields)]
-    return pa.RecordBatch.from_arrays(arrays, names=[n for n, _ in fields])
-
-
-def _folded(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Rows for the buckets: one of each group of equal suffixes; the others are known to repeat.
-
-    The known ones go along, spread by a fingerprint of their own place.
-    """
-    first, second, doc, low, high = map(np.concatenate, zip(*found))
-    order = multikey_order(first, second)
-    first, second, doc, low, high = (x[order] for x in (first, second, doc, low, high))
-    same = np.zeros(len(first), bool)
-    same[1:] = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
-    several = _runs(same)
-    known = _joined(doc[same], low[same], high[same])
-    own = _mixed(known[0].astype(np.uint64) + known[1].astype(np.uint64))
-    parts = [first[~same], second[~same], doc[~same], low[~same], high[~same], several[~same]]
-    extra = [own, np.zeros(len(own), np.uint64), *known, np.ones(len(own), bool)]
-    return _batch([np.concatenate(x) for x in zip(parts, extra)], SUFFIX)
+def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_()]
+    arrays = [pa.array(c).cast(kind) for c, kind in zip(columns, kinds)]
+    return pa.RecordBatch.from_arrays(arrays, names=["doc", "low", "high", "settled", "open"])
+
+
+class Buckets:
+    """Deals suffixes to buckets by sampled borders, or evenly by fingerprint if there are none."""
+
+    def __init__(self, count: int, borders: list[tuple[int, int]] | None = None):
+        self.count = count
+        self.borders = np.array(borders, np.int64).reshape(-1, 2).T if borders is not None else None
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        if self.borders is None:
+            return (first % self.count).astype(np.int32)
+        heads, tails = self.borders
+        low, high = np.searchsorted(heads, first), np.searchsorted(heads, first, "right")
+        for i in np.unique(low[high > low]).tolist():  # borders that fall between suffixes of equal leading bytes
+            rows, end = np.flatnonzero((low == i) & (high > i)), int(np.searchsorted(heads, heads[i], "right"))
+            low[rows] = i + np.searchsorted(tails[i:end], second[rows], "right")
+        return low.astype(np.int32)
+
+    def pack(self, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        """One row for each bucket: one of each group of equal suffixes; the others are known to repeat.
+
+        The known ones go along, spread by a fingerprint of their own place.
+        """
+        first, second, doc, low, high = (np.concatenate(x) for x in zip(*found))
+        first, second = first.view(np.int64), second.view(np.int64)
+        order = multikey_order(first, second)
+        same, several = np.zeros(len(first), bool), np.zeros(len(first), bool)
+        equal = np.zeros(len(first), bool)
+        equal[1:] = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
+        same[order], several[order] = equal, _runs(equal)
+        known = _joined(doc[same], low[same], high[same], 1 << 16)
+        own = _mixed(known[0].astype(np.uint64) + known[1].astype(np.uint64)).view(np.int64)
+        parts = [first[~same], second[~same], doc[~same], low[~same], (high - low)[~same], several[~same]]
+        extra = [own, np.zeros(len(own), np.int64), known[0], known[1], known[2] - known[1], np.ones(len(own), bool)]
+        columns = [np.concatenate(x) for x in zip(parts, extra)]
+        bucket = self.of(*columns[:2])
+        order = np.argsort(bucket, kind="stable")  # texts stay together, which compresses well
+        filled, starts = np.unique(bucket[order], return_index=True)
+        packed = [pa.array(filled)]
+        for column, kind in zip(columns, PACKED.values()):
+            column = column[order].astype(kind)
+            packed.append(pa.array([x.tobytes() for x in np.split(column, starts[1:])], pa.binary()))
+        return pa.RecordBatch.from_arrays(packed, names=["bucket", *PACKED])
 
 
 def _text_parts(texts: list[tuple[int, bytes]], length: int) -> Iterator[tuple[list[int], list[int], np.ndarray, np.ndarray]]:
@@ -182,7 +211,7 @@ def _text_parts(texts: list[tuple[int, bytes]], length: int) -> Iterator[tuple[l
         yield docs, offsets, np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)])
 
 
-def _suffix_rows(texts: DataFrame, length: int) -> DataFrame:
+def _suffix_rows(texts: DataFrame, length: int, buckets: Buckets) -> DataFrame:
     def run(batches):
         found, rows = [], 0
         for batch in slices(batches, "text", PART_BYTES):
@@ -194,10 +223,10 @@ def _suffix_rows(texts: DataFrame, length: int) -> DataFrame:
                 found.append((first, second, np.array(docs)[text], low + shift, high + shift))
                 rows += len(low)
                 if rows > FOLDED_ROWS:
-                    yield _folded(found)
+                    yield buckets.pack(found)
                     found, rows = [], 0
         if found:
-            yield _folded(found)
+            yield buckets.pack(found)
 
     return texts.where(F.octet_length("text") >= length).mapInArrow(run, SUFFIX)
 
@@ -205,20 +234,14 @@ def _suffix_rows(texts: DataFrame, length: int) -> DataFrame:
 def _splitters(texts: DataFrame, length: int, buckets: int) -> list[tuple[int, int]]:
     """Borders between buckets, from the suffixes of a sample of about ``SAMPLED_TEXTS`` texts."""
     sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=7)
-    found = _suffix_rows(sample, length).where(F.pmod("first", F.lit(8)) == 0).select("first", "second").toArrow()
-    pairs = sorted(zip(*(c.to_pylist() for c in found.columns)))
-    return [pairs[i * len(pairs) // buckets] for i in range(1, buckets)] if pairs else []
+    found = _suffix_rows(sample, length, Buckets(1)).select("first", "second").toArrow()
+    first, second = (np.frombuffer(b"".join(c.to_pylist()), "<i8") for c in found.columns)
+    order = np.lexsort((second, first))
+    places = order[np.arange(1, buckets) * len(order) // buckets] if len(order) else order
+    return list(zip(first[places].tolist(), second[places].tolist()))
 
 
-def _bucket(splitters: list[tuple[int, int]]) -> F.Column:
-    """Number of the bucket that a suffix belongs to."""
-    if not splitters:
-        return F.lit(0)
-    borders = F.array(*[F.struct(F.lit(a).cast("long").alias("first"), F.lit(b).cast("long").alias("second")) for a, b in splitters])
-    return F.size(F.filter(borders, lambda x: x <= F.struct("first", "second")))
-
-
-def _compare_neighbours(buckets: DataFrame, whole: bool) -> DataFrame:
+def _compare_neighbours(suffixes: DataFrame, count: int, whole: bool) -> DataFrame:
     """Sort each bucket of suffixes and compare neighbours.
 
     ``settled`` rows are stretches whose strings all repeat. Unless the suffixes
@@ -227,12 +250,16 @@ def _compare_neighbours(buckets: DataFrame, whole: bool) -> DataFrame:
     """
 
     def run(batches):
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
+        held = [[] for _ in PACKED]
+        for batch in batches:
+            for parts, column in zip(held, batch.columns[1:]):
+                parts += column.to_pylist()
+        if not held[0]:
             return
-        columns = [c.to_numpy() for c in pa.Table.from_batches(batches).columns]
+        columns = [np.frombuffer(b"".join(parts), kind) for parts, kind in zip(held, PACKED.values())]
         order = multikey_order(*columns[:2])
-        first, second, doc, low, high, repeated = (x[order] for x in columns)
+        first, second, doc, low, span, repeated = (x[order] for x in columns)
+        high = low + span
         lead, same = np.zeros(len(first), bool), np.zeros(len(first), bool)
         lead[1:] = first[1:] == first[:-1]
         same[1:] = lead[1:] & (second[1:] == second[:-1])
@@ -243,7 +270,7 @@ def _compare_neighbours(buckets: DataFrame, whole: bool) -> DataFrame:
         open_ = several[group] & ~same & (second != 0) & (not whole)
         yield _stretches(doc, low, high, settled, open_)
 
-    return buckets.mapInArrow(run, STRETCH)
+    return suffixes.repartitionById(count, "bucket").mapInArrow(run, STRETCH)
 
 
 def _stretches(doc, low, high, settled, open_) -> pa.RecordBatch:
@@ -251,21 +278,21 @@ def _stretches(doc, low, high, settled, open_) -> pa.RecordBatch:
     known = _joined(doc[closed], low[closed], high[closed])
     parts = [doc[open_], low[open_], high[open_], settled[open_], np.ones(open_.sum(), bool)]
     extra = [*known, np.ones(len(known[0]), bool), np.zeros(len(known[0]), bool)]
-    return _batch([np.concatenate(x) for x in zip(parts, extra)], STRETCH)
+    return _batch([np.concatenate(x) for x in zip(parts, extra)])
 
 
 def _gathered(stretches: DataFrame) -> DataFrame:
     """One row per text: its stretches, no more than it has bytes."""
-    return stretches.groupBy("doc").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
+    return stretches.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("low").alias("__low"), F.collect_list("high").alias("__high"))
 
 
-def _whole_strings(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """Every string in the given stretches, by the fingerprints of its two halves."""
+def _whole_strings(joined: DataFrame, length: int, buckets: Buckets) -> DataFrame:
+    """Every string in the stretches of each text, by the fingerprints of its two halves."""
 
     def run(batches):
         found, rows = [], 0
-        for batch in slices(batches, "text", PART_BYTES):
-            for doc, text, lows, highs in zip(*(c.to_pylist() for c in batch.columns)):
+        for batch in slices(batches, "__text", PART_BYTES):
+            for doc, text, lows, highs in zip(*(c.to_pylist() for c in batch.columns[-4:])):
                 data = np.frombuffer(text.encode(), np.uint8)
                 for low, high in zip(lows, highs):
                     prints = Fingerprints(data[low : high + length])
@@ -275,12 +302,11 @@ def _whole_strings(texts: DataFrame, stretches: DataFrame, length: int) -> DataF
                     found.append((prints.all_of(half)[:count], second | np.uint64(1), np.full(count, doc), place, place))
                     rows += count
                 if rows > FOLDED_ROWS:
-                    yield _folded(found)
+                    yield buckets.pack(found)
                     found, rows = [], 0
         if found:
-            yield _folded(found)
+            yield buckets.pack(found)
 
-    joined = texts.join(_gathered(stretches), "doc").select("doc", "text", "low", "high")
     return joined.mapInArrow(run, SUFFIX)
 
 
@@ -299,22 +325,20 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
     added = [T.StructField("n_bytes", T.LongType(), False), T.StructField("removed", span, False), T.StructField("kept_text", T.BinaryType(), False)]
     kept = [c for c in columns_except(df, [f.name for f in added]) if keep is None or c in keep]
-    texts = df.select(F.xxhash64(quoted(key), quoted(text)).alias("doc"), quoted(text).alias("text"))
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = _suffix_rows(texts, length).repartitionById(buckets, _bucket(_splitters(texts, length, buckets)))
-    compared = _compare_neighbours(suffixes, whole=False).checkpoint()
-    strings = _whole_strings(texts, compared.where("open"), length).repartition("first", "second")
-    repeats = compared.where("settled").select("doc", "low", "high").union(
-        _compare_neighbours(strings, whole=True).where("settled").select("doc", "low", "high")
-    )
     source = df.select(*[quoted(c) for c in kept], F.xxhash64(quoted(key), quoted(text)).alias("__doc"), quoted(text).alias("__text"))
-    found = _gathered(repeats).withColumnsRenamed({"doc": "__doc", "low": "__low", "high": "__high"})
-    joined = source.join(found, "__doc", "left").select(*[quoted(c) for c in kept], "__text", "__low", "__high")
+    texts = source.select(F.col("__doc").alias("doc"), F.col("__text").alias("text"))
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    suffixes = _suffix_rows(texts, length, Buckets(count, _splitters(texts, length, count)))
+    compared = _compare_neighbours(suffixes, count, whole=False).checkpoint()
+    # Both joins take the same columns, so Spark moves the texts once.
+    strings = _whole_strings(source.join(_gathered(compared.where("open")), "__doc").select(*source.columns, "__low", "__high"), length, Buckets(count))
+    repeats = compared.where("settled").union(_compare_neighbours(strings, count, whole=True).where("settled"))
+    joined = source.join(_gathered(repeats), "__doc", "left").select(*source.columns, "__low", "__high")
     schema = T.StructType([*source.schema.fields[:-2], *added])
 
     def run(batches):
         for batch in slices(batches, "__text"):
-            *columns, data, lows, highs = batch.columns
+            *columns, _, data, lows, highs = batch.columns
             sizes, spans, left = [], [], []
             for whole, low, high in zip(data.to_pylist(), lows.to_pylist(), highs.to_pylist()):
                 whole = (whole or "").encode()
