@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text_batches import columns_except, int_lists, map_texts, quoted
-from .tokenizer_files import REMEMBERED_CHUNKS, chunks
+from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, chunks
 
 #: Split pattern of the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Ids decoded at once; a longer text comes alone, in full.
+DECODED_IDS = 1 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ranks (also their ids) from a ``.tiktoken`` file."""
@@ -86,35 +89,34 @@ class ByteEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.known: dict[str, bytes] = {}
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
-
-    def _merge(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split.findall(text):
-            piece = piece.encode()
-            whole = self.ranks.get(piece)
-            ids += merge_piece(piece, self.ranks) if whole is None else [whole]
-        return np.array(ids, "<i4").tobytes()
+        self.pieces = Recent(self._merge, REMEMBERED_PIECES)
+        self.known = Recent(lambda chunk: self._split(" " + chunk), REMEMBERED_CHUNKS)
+        tokens = {rank: token for token, rank in ranks.items()}
+        known = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+        self.letters = np.frombuffer(b"".join(known), np.uint8)
+        self.sizes = np.array([len(t) for t in known], np.int64)
+        self.places = np.cumsum(self.sizes) - self.sizes
+
+    def _merge(self, piece: str) -> bytes:
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        return np.array(merge_piece(data, self.ranks) if whole is None else [whole], "<i4").tobytes()
+
+    def _split(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as little-endian 32-bit integers."""
         first, *later = chunks(text)
-        known = self.known
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-        packed = [self._merge(first)]
-        for chunk in later:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._merge(" " + chunk)
-            packed.append(ids)
-        return b"".join(packed)
+        return self._split(first) + b"".join(map(self.known.__getitem__, later))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that ids stand for, and where in them each id ends."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.places[ids] - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return self.letters[at], ends
 
 
 @functools.lru_cache(maxsize=2)
@@ -151,9 +153,14 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "ids", decoded: str =
         decode = byte_encoder(ranks_path).decode
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
-            starts, values = lists.offsets.to_pylist(), lists.values.to_pylist()
-            texts = pa.array([decode(values[a:b]) for a, b in zip(starts, starts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=schema.fieldNames())
+            starts, values = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
+            block = (starts[1:] - starts[0]) // DECODED_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(lists)]
+            for first, last in zip(cuts, cuts[1:]):
+                data, ends = decode(values[starts[first] : starts[last]])
+                limits = np.append(0, ends)[starts[first : last + 1] - starts[first]].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), last - first, [None, pa.py_buffer(limits), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns[:-1], texts], names=schema.fieldNames())
 
     return source.mapInArrow(run, schema)
 

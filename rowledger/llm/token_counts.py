@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from .bpe import SPLIT_PATTERN, merge_piece
 from .text_batches import int_lists, map_texts
-from .tokenizer_files import REMEMBERED_CHUNKS, chunks
+from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, chunks
 
 _CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -51,9 +51,9 @@ class PrefixCounter:
         self.longest = max(map(len, self.ranks))
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-        self.beside: dict[tuple[bytes, bytes], bool] = {}
+        self.later = Recent(lambda chunk: self._chunk(" " + chunk, 2), REMEMBERED_CHUNKS)
+        self.pieces = Recent(self._piece_counts, REMEMBERED_PIECES)
+        self.follows = Recent(lambda pair: self._stay_apart(*pair) if pair[0] else self._is_whole(pair[1]), REMEMBERED_PIECES)
 
     def _is_whole(self, token: bytes) -> bool:
         """Whether BPE over the token's own bytes gives the token."""
@@ -83,21 +83,15 @@ class PrefixCounter:
                 if merges.get((left, right), never) < made_left:
                     return False
 
-    def _follows(self, left: bytes, right: bytes) -> bool:
-        known = self.beside.get((left, right))
-        if known is None:
-            if len(self.beside) > REMEMBERED_CHUNKS:
-                self.beside.clear()
-            known = self.beside[left, right] = self._stay_apart(left, right) if left else self._is_whole(right)
-        return known
-
     def _byte_counts(self, piece: bytes) -> list[int]:
         """Tokens of ``piece[:i]`` for each i from 0, if it is split as one piece."""
-        ranks, counts, last = self.ranks, [0], [b""]
+        ranks, follows, counts, last = self.ranks, self.follows, [0], [b""]
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Just one token can come last. Most often it is the one before, grown by a byte.
+            grown = end - 1 - len(last[-1])
+            for start in (grown, *range(end - 1, max(0, end - self.longest) - 1, -1)):
                 token = piece[start:end]
-                if token in ranks and self._follows(last[start], token):
+                if token in ranks and follows[last[start], token]:
                     break
             counts.append(counts[start] + 1)
             last.append(token)
@@ -117,7 +111,7 @@ class PrefixCounter:
         """Tokens of each prefix of a text without special strings."""
         counts, total, before = [0], 0, ""
         for piece in self.split.findall(text):
-            own = self._piece_counts(piece)
+            own = self.pieces[piece]
             if before and _SPACE.match(piece[0]) and _SPACE.fullmatch(before):
                 # Cut after its first sign, white space joins the white space before it.
                 joined = counts[-1 - len(before)] + self._piece_counts(before + piece[0])[-1]
@@ -131,7 +125,7 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         """Tokens of a whole text, special strings counted as one."""
         parts = self.special.split(text) if self.special else [text]
-        return len(parts) - 1 + sum(self._piece_counts(p)[-1] for part in parts for p in self.split.findall(part))
+        return len(parts) - 1 + sum(self.pieces[p][-1] for part in parts for p in self.split.findall(part))
 
     def _chunk(self, text: str, skip: int) -> bytes:
         """Counts of ``text[:i]`` for i from ``skip``, then that of the text followed by a space."""
@@ -144,17 +138,8 @@ class PrefixCounter:
 
     def table(self, text: str) -> np.ndarray:
         """Tokens of ``text[:i]`` for every i from 0 to its length."""
-        if len(self.first) + len(self.later) > REMEMBERED_CHUNKS:
-            self.first, self.later = {}, {}
         start, *rest = chunks(text)
-        if start not in self.first:
-            self.first[start] = self._chunk(start, 0)
-        later, parts = self.later, [self.first[start]]
-        for chunk in rest:
-            counts = later.get(chunk)
-            if counts is None:
-                counts = later[chunk] = self._chunk(" " + chunk, 2)
-            parts.append(counts)
+        parts = [self._chunk(start, 0), *map(self.later.__getitem__, rest)]
         counts = np.frombuffer(b"".join(parts), "<i4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         totals = counts[np.cumsum(sizes) - 2]

@@ -13,10 +13,14 @@ import re
 
 import numpy as np
 
-#: Chunks remembered by each Python worker before the memory is emptied.
-REMEMBERED_CHUNKS = 600_000
+#: Different chunks, and pieces of them, remembered by each Python worker; twice as many at most.
+REMEMBERED_CHUNKS, REMEMBERED_PIECES = 250_000, 150_000
 
 _CUT = re.compile(r" (?=\S)")
+#: Between a letter or digit and a sign such as a full stop; never within white space or special strings.
+_SIGNS = r"!#$%&*,./:;=?@|\n"
+_EDGE = re.compile(rf"(?<=[^\W_])(?=[{_SIGNS}])|(?<=[{_SIGNS}])(?=[^\W_])")
+_WHOLE = re.compile(r"<\||\s\s")
 
 
 def chunks(text: str) -> list[str]:
@@ -24,6 +28,24 @@ def chunks(text: str) -> list[str]:
     return _CUT.split(text)
 
 
+class Recent(dict):
+    """Results of ``work`` for recently used keys: those of the last ``size`` new ones, and as many before."""
+
+    def __init__(self, work, size: int):
+        super().__init__()
+        self.work, self.size, self.older = work, size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.work(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class TextEncoder:
     """Ids of whole texts as packed little-endian unsigned integers of ``dtype``."""
 
@@ -32,22 +54,36 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(dtype)
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.known = Recent(self._encode_chunk, REMEMBERED_CHUNKS)
+
+    def _encode_new(self, pieces: list[str]) -> None:
+        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.pieces[piece] = np.array(found.ids, self.dtype).tobytes()
+
+    @staticmethod
+    def _pieces(chunk: str) -> list[str]:
+        return [chunk] if _WHOLE.search(chunk) else _EDGE.split(chunk)
 
-    def _learn(self, known: dict[str, bytes], prefix: str, wanted: set[str]) -> None:
-        new = list(wanted - known.keys())
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([prefix + c for c in new], add_special_tokens=False)):
-            known[chunk] = np.array(found.ids, self.dtype).tobytes()
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self._pieces(" " + chunk)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > REMEMBERED_CHUNKS:
-            self.first, self.later = {}, {}
         cut = [chunks(t) for t in texts]
-        self._learn(self.first, "", {c[0] for c in cut})
-        self._learn(self.later, " ", set().union(*cut))
-        later = self.later.__getitem__
-        return [self.first[c[0]] + b"".join(map(later, c[1:])) for c in cut]
+        firsts = [self._pieces(c[0]) for c in cut]
+        wanted = {p for pieces in firsts for p in pieces}
+        for chunk in set().union(*(c[1:] for c in cut)) - self.known.keys():
+            if chunk not in self.known.older:
+                wanted.update(self._pieces(" " + chunk))
+        if len(self.pieces) > 2 * REMEMBERED_PIECES:
+            self.pieces = {}
+        self._encode_new(list(wanted - self.pieces.keys()))
+        piece, later = self.pieces.__getitem__, self.known.__getitem__
+        try:
+            return [b"".join([*map(piece, first), *map(later, c[1:])]) for first, c in zip(firsts, cut)]
+        except KeyError:  # a chunk was forgotten while these texts were joined
+            self._encode_new(list({p for c in cut for x in c[1:] for p in self._pieces(" " + x)} - self.pieces.keys()))
+            return [b"".join([*map(piece, first), *map(later, c[1:])]) for first, c in zip(firsts, cut)]
 
 
 @functools.lru_cache(maxsize=4)
