@@ -16,14 +16,14 @@ INT32_MAX = 2**31 - 1
 
 def strict_int(value: Column) -> Column:
     """The value as BIGINT if it is a 32-bit integer in strict form, else null."""
-    sign = F.regexp_extract(value, r"^([+-]?)[0-9]+$", 1)
-    digits = F.regexp_extract(value, r"^[+-]?([0-9]+)$", 1)
+    sign = F.regexp_extract(value, r"^([+-]?)[0-9]+\z", 1)
+    digits = F.regexp_extract(value, r"^[+-]?([0-9]+)\z", 1)
     # Leading zeros do not change the value; strip them before the length test
     # so that a long run of zeros cannot overflow the cast.
     significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
     magnitude = F.when(F.length(significant) <= 10, significant.try_cast("bigint"))
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    well_formed = value.rlike(r"^[+-]?[0-9]+$")
+    well_formed = value.rlike(r"^[+-]?[0-9]+\z")
     return F.when(
         well_formed & signed.between(F.lit(INT32_MIN), F.lit(INT32_MAX)), signed
     ).cast("bigint")

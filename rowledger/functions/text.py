@@ -25,14 +25,14 @@ ABORT_MARKER = ">>> ABORTED <<<"
 PLACEHOLDERS = ("<empty>", "<Empty result>")
 
 # Patterns of the two streaming generator texts; groups are (p, n, lo, hi) and
-# (p, n, start, end). Row numbers and the continuous start may be negative.
+# (p, n, start, end). Row numbers and the continuous bounds may be negative. They
+# end with \z, since $ would also accept a line break after the text.
 MICROBATCH_TEXT_PATTERN = (
     r'^Partition: ([0-9]+) \|\| Row (-?[0-9]+) in range of '
-    r'\(\{"rowNum":([0-9]+)\} through \{"rowNum":([0-9]+)\}\]$'
-)
-CONTINUOUS_TEXT_PATTERN = (
-    r"^Partition: ([0-9]+) \|\| Row (-?[0-9]+) in range of (-?[0-9]+) and ([0-9]+)$"
+    r'\(\{"rowNum":([0-9]+)\} through \{"rowNum":([0-9]+)\}\]\z'
 )
+CONTINUOUS_TEXT = r"Partition: ([0-9]+) \|\| Row (-?[0-9]+) in range of (-?[0-9]+) and (-?[0-9]+)"
+CONTINUOUS_TEXT_PATTERN = rf"^{CONTINUOUS_TEXT}\z"
 
 
 def _s(c: Column) -> Column:

@@ -82,7 +82,11 @@ def _schema_fields(texts: pd.Series) -> pd.Series:
 
 
 def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
-    """One row per (trace line, schema field) with the field's text and typed value."""
+    """One row per (trace line, schema field) with the field's text and typed value.
+
+    No line is lost: one without a readable schema, or with another number of
+    values, gives a single row with null field columns and ``parsed`` false.
+    """
     import sys
 
     from pyspark import cloudpickle
@@ -92,14 +96,13 @@ def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
     jobs = sink_jobs.select("job_id", _schema_fields(F.col("input_schema")).alias("fields"))
     lines = (
         trace.where(F.col("row_text") != ABORT_MARKER)
-        .join(jobs, "job_id")
-        .where(F.col("fields").isNotNull())
+        .join(jobs, "job_id", "left")
     )
-    body = F.regexp_extract("row_text", r"^\[(.*)\]$", 1)
+    body = F.regexp_extract("row_text", r"(?s)^\[(.*)\]\z", 1)
     split = lines.select(
         "*",
         body.alias("_body"),
-        F.when(F.col("row_text").rlike(r"^\[.*\]$"), _split_fields(body)).alias("_parts"),
+        F.when(F.col("row_text").rlike(r"(?s)^\[.*\]\z"), _split_fields(body)).alias("_parts"),
         F.size("fields").alias("_n"),
         F.filter(F.transform("fields", lambda f, i: F.when(f["type"] == "string", i)), lambda x: x.isNotNull()).alias(
             "_text_fields"
@@ -121,10 +124,12 @@ def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
         fixed.alias("_values"),
         (surplus > 0).alias("_had_surplus"),
         ((surplus > 0) & (F.size("_text_fields") > 1)).alias("ambiguous"),
-    ).where(F.col("_values").isNotNull() & (F.size("_values") == F.col("_n")))
+    )
+    # A line that does not fit its schema comes back as one row without a field.
+    fits = F.col("_values").isNotNull() & (F.size("_values") == F.col("_n"))
     exploded = aligned.select(
         "job_id", "epoch_id", "partition_id", "task_token", "row_text", "ambiguous",
-        F.posexplode(F.arrays_zip("fields", "_values")).alias("field_index", "z"),
+        F.posexplode_outer(F.when(fits, F.arrays_zip("fields", "_values"))).alias("field_index", "z"),
     )
     value = F.when(F.col("z._values") != "null", F.col("z._values"))
     kind = F.col("z.fields.type")
@@ -159,6 +164,6 @@ def parse_fields(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
         as_bool.alias("value_boolean"),
         as_ts.alias("value_timestamp"),
         as_date.alias("value_date"),
-        typed_ok.alias("parsed"),
-        "ambiguous",
+        F.coalesce(F.col("z").isNotNull() & typed_ok, F.lit(False)).alias("parsed"),
+        F.coalesce("ambiguous", F.lit(False)).alias("ambiguous"),
     )

@@ -91,7 +91,7 @@ def write_trace(
     spark = df.sparkSession
     _ensure_registered(spark)
     job = job_id or str(uuid.uuid4())
-    writer = rendered(df, columns).write.format("trace").mode("append").option("job_id", job).option("mode", label)
+    writer = rendered(df, columns).write.format("trace").mode("append").option("rendered", "true").option("job_id", job).option("mode", label)
     if path:
         writer = writer.option("path", path)
     if epoch_id is not None:
@@ -143,6 +143,7 @@ def stream_trace(
                 batch.write.format("trace")
                 .mode("append")
                 .option("mode", label)
+                .option("rendered", "true")
                 .option("epoch_id", str(epoch))
                 .option("job_id", job)
             )
@@ -151,7 +152,7 @@ def stream_trace(
             w.save()
 
         return writer.foreachBatch(write_epoch).start()
-    writer = writer.format("trace").option("mode", label).option("job_id", job)
+    writer = writer.format("trace").option("rendered", "true").option("mode", label).option("job_id", job)
     if path:
         writer = writer.option("path", path)
     return writer.start()
@@ -186,13 +187,12 @@ def _console_trace(df, job, checkpoint, label, columns, query_name, trigger) ->
 
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    except Exception as exc:  # a sink that has not written yet has no folder
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], schema)
-    return df.select(*columns)
+    """One of the sink's tables; empty if the sink has written only the other, an error if it has written none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path) and files.exists(path.getParent()):
+        return spark.createDataFrame([], schema).select(*columns)
+    return spark.read.schema(schema).option("basePath", folder).parquet(folder).select(*columns)
 
 
 def read_receipts(spark: SparkSession, path: str, latest_commit_only: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from rowledger.functions.text import ABORT_MARKER, CONTINUOUS_TEXT_PATTERN
+from rowledger.functions.text import ABORT_MARKER, CONTINUOUS_TEXT
 from rowledger.operators.trace import committed_receipts, committed_trace, norm_status
 
 ATTEMPT_KEY = ["job_id", "epoch_id", "partition_id", "attempt_number", "task_token"]
@@ -158,7 +158,7 @@ def duplicate_receipts(receipts: DataFrame) -> DataFrame:
 def replayed_rows_across_runs(trace: DataFrame, receipts: DataFrame, sink_jobs: DataFrame) -> DataFrame:
     """Rows one streaming query committed in more than one run, per checkpoint and epoch."""
     runs = sink_jobs.where(F.col("checkpoint").isNotNull()).select("job_id", "checkpoint")
-    rows = committed_trace(trace, receipts).where(F.col("epoch_id").isNotNull())
+    rows = committed_trace(trace, receipts, distinct=False).where(F.col("epoch_id").isNotNull())
     return (
         rows.join(runs, "job_id")
         .groupBy("checkpoint", "epoch_id", "row_text")
@@ -220,7 +220,7 @@ def top_jobs_by_rows(trace: DataFrame, receipts: DataFrame, k: int = 10) -> Data
 def approx_distinct_rows_per_job(trace: DataFrame, receipts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per job, an HyperLogLog++ estimate of its distinct committed row texts."""
     return (
-        committed_trace(trace, receipts)
+        committed_trace(trace, receipts, distinct=False)
         .groupBy("job_id")
         .agg(F.greatest(F.approx_count_distinct("row_text", rsd), F.lit(1)).cast("bigint").alias("approx_distinct"))
     )
@@ -324,7 +324,7 @@ def classify_trace_lines(trace: DataFrame, sink_jobs: DataFrame) -> DataFrame:
 
 def continuous_pacing_violations(trace: DataFrame, sink_jobs: DataFrame, per_epoch: int = 2) -> DataFrame:
     """Continuous-source partitions that traced more than ``per_epoch`` rows in one epoch."""
-    pattern = r"^\[" + CONTINUOUS_TEXT_PATTERN[1:-1] + r"\]$"
+    pattern = rf"^\[{CONTINUOUS_TEXT}\]\z"
     jobs = sink_jobs.where(F.col("kind") == "continuous").select("job_id").distinct()
     rows = (
         trace.where(F.col("epoch_id").isNotNull() & F.col("row_text").rlike(pattern))

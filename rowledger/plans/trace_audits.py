@@ -10,7 +10,7 @@ from rowledger.operators.trace import committed_trace as _committed_trace
 from rowledger.plans.generators import READ_BY_FORMAT_SQL, resolved_configs
 from rowledger.operators import configs as cfg
 from rowledger.session import fresh_folder
-from rowledger.tables import read_table
+from rowledger.tables import latest_version, read_table, version_folder
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,18 +104,17 @@ def epoch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipts_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Maintain the committed-receipts table keyed by (job, epoch).
 
-    The receipts are merged into the table, then the same receipts are merged
-    again to show the merge is idempotent. Each version of the table is written
-    to its own folder and the next merge reads the previous version.
+    The receipts are merged into the newest version of the table in
+    ``table_dir`` (a new table by default), then merged again to show that the
+    merge is idempotent. Each version is written to a folder of its own.
     """
     base = table_dir or fresh_folder(spark, "receipts-table")
     incoming = _t(spark, data_dir, "commit_receipts")
-    current = None
-    for version in (1, 2):
+    for _ in range(2):
+        version, current = latest_version(spark, base)
         merged = ta.merge_committed_receipts(current, incoming)
-        merged.write.mode("errorifexists").parquet(f"{base}/v{version}")
-        current = spark.read.parquet(f"{base}/v{version}")
-    return current
+        merged.write.mode("errorifexists").parquet(version_folder(base, version + 1))
+    return latest_version(spark, base)[1]
 
 
 def export_committed_trace(rows: DataFrame, out: str) -> None:
@@ -230,7 +229,7 @@ def microbatch_trace_size_check(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(F.sum(F.coalesce("row_count", F.lit(0))).cast("bigint").alias("committed_rows"))
     )
     traced = (
-        _committed_trace(trace.join(runs, "job_id", "left_semi"), receipts)
+        _committed_trace(trace.join(runs, "job_id", "left_semi"), receipts, distinct=False)
         .groupBy("job_id", "epoch_id")
         .agg(F.countDistinct("row_text").alias("traced_rows"))
     )

@@ -7,7 +7,7 @@ validated when the DataFrame is defined, before any row is read; an invalid
 value raises a clear error instead of producing placeholder rows.
 
 ``spark.readStream.format("paced")`` loads the paced source (options
-``partitions``, ``start``, ``end``, ``rowsPerSecond``, ``origin``) with one
+``partitions``, ``start``, ``end``, ``rowsPerSecond``) with one
 checkpointed offset per partition, ``{"partitionOffsets":[{"partition":p,
 "offset":n},...]}``, so a restart resumes every partition from its own row.
 
@@ -40,6 +40,7 @@ import re
 import threading
 import uuid
 from dataclasses import dataclass
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -115,15 +116,27 @@ def now_utc() -> _dt.datetime:
 
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    """Arrow's file system for a Spark path, which may say ``s3a://`` or ``file:/`` with one slash."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return pafs.LocalFileSystem(), path
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    try:
+        return pafs.FileSystem.from_uri(f"{scheme}:{rest}")
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as exc:
+        raise ValueError(f"the trace sink cannot write to {path!r}: {exc}") from exc
 
 
 def _epoch_tag(epoch_id: int | None) -> str:
     return "batch" if epoch_id is None else f"epoch-{epoch_id:020d}"
 
 
+#: Lines are held until they fill a Parquet row group of about this size.
+ROW_GROUP_BYTES = 64 << 20
+
+
 class TraceFile:
     """The trace lines of one task attempt, streamed to one Parquet file.
 
@@ -141,6 +154,7 @@ class TraceFile:
         self.meta = (epoch_id, partition_id, attempt, token)
         self.writer = None
         self.rows = 0
+        self.held, self.held_bytes = [], 0
 
     def _open(self):
         if self.writer is None:
@@ -165,11 +179,21 @@ class TraceFile:
             ],
             schema=TRACE_ARROW,
         )
-        self.writer.write_table(table)
+        self.held.append(table)
+        self.held_bytes += table.nbytes
         self.rows += n
+        if self.held_bytes >= ROW_GROUP_BYTES:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self.held:
+            table = pa.concat_tables(self.held)
+            self.writer.write_table(table, row_group_size=max(1, table.num_rows))
+            self.held, self.held_bytes = [], 0
 
     def close(self) -> None:
         if self.writer is not None:
+            self._flush()
             self.writer.close()
             self.writer = None
             self.fs.move(self.pending, self.final)
@@ -317,7 +341,7 @@ class SequenceSource(DataSource):
 
     def schema(self):
         self._parsed()
-        return "string_value string"
+        return "string_value string not null"
 
     def reader(self, schema: StructType):
         return _SequenceReader(*self._parsed())
@@ -329,19 +353,18 @@ class SequenceSource(DataSource):
 # ---------------------------------------------------------------- paced source
 
 
-def paced_options(options) -> tuple[int, int, int, int, int | None]:
+def paced_options(options) -> tuple[int, int, int, int]:
     partitions = _strict_int("partitions", options.get("partitions", "5"))
     start = _strict_int("start", options.get("start", "0"))
     end = _strict_int("end", options.get("end", "1000000"))
     rate = _strict_int("rowsPerSecond", options.get("rowspersecond", "2"))
-    origin = options.get("origin")
     if partitions <= 0:
         raise ValueError(f"option partitions must be greater than 0, got {partitions}")
     if end <= start:
         raise ValueError(f"option end must be greater than start, got start={start}, end={end}")
     if rate <= 0:
         raise ValueError(f"option rowsPerSecond must be greater than 0, got {rate}")
-    return partitions, start, end, rate, None if origin in (None, "") else int(origin)
+    return partitions, start, end, rate
 
 
 @dataclass
@@ -366,19 +389,16 @@ class _PacedStreamReader(DataSourceStreamReader):
     """Each partition counts up from ``start + 1`` at ``rowsPerSecond`` and stops at ``end``.
 
     The offset keeps one position per partition, the last row it reached. The
-    pace is measured from ``origin`` (milliseconds since the epoch, by default
-    the moment the reader is created): by time ``t`` a partition may have
-    reached ``start + (t - origin) * rate``, capped at ``end``. Restarted runs
-    of one query should pass the same ``origin``, so the position computed
-    after a restart is never behind the checkpointed one.
+    clock starts when offsets are first asked for. Each request grants the rows
+    of the time since the last one, at most those of one second, so a slow or
+    stopped query does not catch up in a burst. A restarted query goes on from
+    its checkpointed offsets, which Spark plans first.
     """
 
-    def __init__(self, partitions: int, start: int, end: int, rate: int, origin: int | None):
-        import time
-
+    def __init__(self, partitions: int, start: int, end: int, rate: int):
         self.p, self.start, self.end, self.rate = partitions, start, end, rate
-        self.origin = origin if origin is not None else int(time.time() * 1000)
-        self.reached = {}
+        self.reached = dict.fromkeys(range(1, partitions + 1), start)
+        self.asked = None
 
     def initialOffset(self):
         return _paced_offsets({p: self.start for p in range(1, self.p + 1)})
@@ -386,11 +406,14 @@ class _PacedStreamReader(DataSourceStreamReader):
     def latestOffset(self):
         import time
 
-        elapsed = max(0, int(time.time() * 1000) - self.origin)
-        paced = min(self.end, self.start + elapsed * self.rate // 1000)
-        return _paced_offsets(
-            {p: max(paced, self.reached.get(p, self.start)) for p in range(1, self.p + 1)}
-        )
+        now = time.monotonic()
+        if self.asked is None:
+            self.asked = now - 1  # the first request grants the rows of one second
+        granted = min(self.rate, int((now - self.asked) * self.rate + 0.1))
+        if granted:
+            self.asked = now
+        self.reached = {p: max(n, min(self.end, n + granted)) for p, n in self.reached.items()}
+        return _paced_offsets(self.reached)
 
     def partitions(self, start, end):
         lo, hi = _by_partition(start), _by_partition(end)
@@ -398,7 +421,7 @@ class _PacedStreamReader(DataSourceStreamReader):
         for p in range(1, self.p + 1):
             first = lo.get(p, self.start)
             last = max(first, min(hi.get(p, first), self.end))
-            self.reached[p] = max(self.reached.get(p, self.start), last)
+            self.reached[p] = max(self.reached[p], last)
             slices.append(_PacedSlice(p, first, last, self.start, self.end))
         return slices
 
@@ -422,8 +445,8 @@ class _PacedStreamReader(DataSourceStreamReader):
 class PacedSource(DataSource):
     """The paced source by name: ``readStream.format("paced")`` with per-partition offsets.
 
-    Options ``partitions`` (5), ``start`` (0), ``end`` (1000000),
-    ``rowsPerSecond`` (2) and ``origin``; validated when the DataFrame is
+    Options ``partitions`` (5), ``start`` (0), ``end`` (1000000)
+    and ``rowsPerSecond`` (2); validated when the DataFrame is
     defined. Runs under micro-batch triggers (a processing-time trigger of one
     second gives one epoch per second).
     """
@@ -437,7 +460,7 @@ class PacedSource(DataSource):
 
     def schema(self):
         self._parsed()
-        return "string_value string"
+        return "string_value string not null"
 
     def streamReader(self, schema: StructType):
         return _PacedStreamReader(*self._parsed())
@@ -456,17 +479,44 @@ class TraceReceipt(WriterCommitMessage):
     row_count: int
 
 
-def _render(batch):
-    """``[v1,v2,...]`` per row of an Arrow batch, nulls as ``null``."""
+def _decimal_text(value: float | None, single: bool) -> str | None:
+    """A floating-point value as Spark casts it to text: plain from 0.001 to 10 million, else with an exponent."""
+    import numpy as np
+
+    if value is None:
+        return None
+    if not np.isfinite(value):
+        return "NaN" if value != value else "Infinity" if value > 0 else "-Infinity"
+    exact = Decimal(str(np.float32(value)) if single else repr(value))
+    if value == 0 or 1e-3 <= abs(value) < 1e7:
+        text = format(exact, "f")
+        return text if "." in text else f"{text}.0"
+    sign, digits, power = exact.normalize().as_tuple()
+    rest = "".join(map(str, digits[1:])) or "0"
+    return f"{'-' * sign}{digits[0]}.{rest}E{power + len(digits) - 1}"
+
+
+def _render(batch, rendered: bool = False):
+    """``[v1,v2,...]`` per row of an Arrow batch as Spark casts the values, nulls as ``null``.
+
+    ``rendered`` says that the one column already holds such lines.
+    """
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    if batch.num_columns == 1 and batch.schema.names[0] == "row_text":
+    if rendered:
         return batch.column(0)
     parts = []
     for col in batch.columns:
         try:
-            text = pc.cast(col, pa.string())
+            if pa.types.is_floating(col.type):
+                single = col.type == pa.float32()
+                text = pa.array([_decimal_text(v, single) for v in col.to_pylist()], pa.string())
+            elif pa.types.is_timestamp(col.type):
+                text = pc.strftime(col, "%Y-%m-%d %H:%M:%S")  # in the session's time zone; the seconds have a fraction
+                text = pc.replace_substring_regex(text, r"\.?0*$", "") if col.type.unit != "s" else text
+            else:
+                text = pc.cast(col, pa.string())
         except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
             text = pa.array([None if v is None else str(v) for v in col.to_pylist()], pa.string())
         parts.append(pc.fill_null(text, "null"))
@@ -476,7 +526,7 @@ def _render(batch):
     return pc.binary_join_element_wise("[", joined, "]", "")
 
 
-def _trace_task(options: dict, epoch_id, iterator) -> TraceReceipt:
+def _trace_task(options: dict, epoch_id, iterator, streaming: bool = False) -> TraceReceipt:
     """Write one task attempt's lines; on failure end them with the abort marker."""
     import pyarrow as pa
     from pyspark import TaskContext
@@ -484,7 +534,8 @@ def _trace_task(options: dict, epoch_id, iterator) -> TraceReceipt:
     ctx = TaskContext.get()
     pid, attempt = ctx.partitionId(), ctx.attemptNumber()
     job_id = options.get("job_id") or ctx.getLocalProperty("sql.streaming.queryId") or "unknown"
-    if epoch_id is None and ctx.getLocalProperty("streaming.sql.batchId") is not None:
+    # A batch write inside a micro-batch keeps its own epoch (none by default), as its receipts do.
+    if streaming and ctx.getLocalProperty("streaming.sql.batchId") is not None:
         epoch_id = int(ctx.getLocalProperty("streaming.sql.batchId"))
     token = uuid.uuid4().hex
     path = options.get("path")
@@ -492,7 +543,7 @@ def _trace_task(options: dict, epoch_id, iterator) -> TraceReceipt:
     rows = 0
     try:
         for batch in iterator:
-            texts = _render(batch)
+            texts = _render(batch, options.get("rendered") == "true")
             if out is not None:
                 out.write(texts)
             else:
@@ -564,7 +615,7 @@ class _TraceStreamWriter(DataSourceStreamArrowWriter):
         self.mode = options.get("mode") or ("Complete" if overwrite else "Append")
 
     def write(self, iterator):
-        return _trace_task(self.options, None, iterator)
+        return _trace_task(self.options, None, iterator, streaming=True)
 
     def commit(self, messages, batchId):
         _finish(self.options, self.mode, batchId, messages, "committed")
@@ -573,6 +624,14 @@ class _TraceStreamWriter(DataSourceStreamArrowWriter):
         _finish(self.options, self.mode, batchId, messages, "aborted")
 
 
+def _check_unused(root: str, job_id: str) -> None:
+    """Refuse a second batch write under one job id, since readers keep one commit per job and epoch."""
+    fs, base = _filesystem(root)
+    found = fs.get_file_info(pafs.FileSelector(f"{base}/receipts/job_id={job_id}", allow_not_found=True))
+    if any(f.base_name.startswith("batch-committed-") for f in found):
+        raise ValueError(f"job_id {job_id!r} has already written to {root!r}; take another for each write")
+
+
 class TraceSink(DataSource):
     """The diagnostic sink by name: ``format("trace")`` for batch and streaming writes."""
 
@@ -588,6 +647,8 @@ class TraceSink(DataSource):
 
     def writer(self, schema: StructType, overwrite: bool):
         opts = self._options()
+        if opts.get("job_id") and opts.get("path") and _epoch_option(opts) is None:
+            _check_unused(opts["path"], opts["job_id"])
         # One id per batch write, minted once on the driver.
         opts.setdefault("job_id", str(uuid.uuid4()))
         return _TraceWriter(opts, overwrite)

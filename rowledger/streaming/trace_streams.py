@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from rowledger.operators.landed import generator_rows_by_checkpoint
 from rowledger.session import fresh_folder
-from rowledger.tables import SCHEMAS, read_table
+from rowledger.tables import SCHEMAS, latest_version, read_table, stream_path, version_folder
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(data_dir, name))
 
 
 def _overwrite_each_batch(out: str):
@@ -166,43 +166,24 @@ def progress_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
 
     def merge(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        previous = _latest_version(session, base, before=epoch)
+        previous = latest_version(session, base, before=epoch)[1]
         parsed = generator_rows_by_checkpoint(batch, jobs)
         merged = merge_progress(previous, batch_progress(parsed))
-        merged.write.mode("overwrite").parquet(f"{base}/v={epoch:020d}")
+        merged.write.mode("overwrite").parquet(version_folder(base, epoch))
 
     _run(
         table_stream(spark, data_dir, "stream_rows")
         .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", fresh_folder(spark, "checkpoint"))
+        .option("checkpointLocation", f"{base}/checkpoint")  # a later run goes on where this one ends
         .trigger(availableNow=True)
         .start()
     )
-    final = _latest_version(spark, base, before=None)
+    final = latest_version(spark, base)[1]
     if final is None:
         return spark.createDataFrame([], "checkpoint string, partition int, last_row bigint, updated_at timestamp")
     return final.select(*PROGRESS_COLUMNS)
 
 
-def _latest_version(spark: SparkSession, base: str, before: int | None) -> DataFrame | None:
-    """The newest table version (below ``before``), found by listing the version folders."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if before is None or v < before:
-                versions.append(name)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{base}/{max(versions)}")
-
-
 # Reference SQL (DuckDB dialect).
 
 TRACE_THROUGHPUT_PER_MINUTE_SQL = """

@@ -95,9 +95,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a folder or a pattern but no single file.
+
+    The pattern matches only the table itself, stored as one file or as a folder of many.
+    """
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; ledger tables use their declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def version_folder(base: str, version: int) -> str:
+    """The folder of one version of a table that is replaced as a whole."""
+    return f"{base}/v={version:020d}"
+
+
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete version (below ``before``); -1 and None if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = -1
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            version = int(name[2:])
+            if before is None or version < before:
+                found = max(found, version)
+    return found, spark.read.parquet(version_folder(base, found)) if found >= 0 else None

@@ -95,7 +95,7 @@ def test_repeated_epoch_commit_replaces_receipts(spark):
 
 
 def test_paced_reader_offsets_by_partition():
-    reader = formats._PacedStreamReader(3, -2, 4, 2, origin=0)
+    reader = formats._PacedStreamReader(3, -2, 4, 2)
     assert formats._by_partition(reader.initialOffset()) == {1: -2, 2: -2, 3: -2}
     # Offsets arrive in any list order; each partition resumes from its own row.
     start = {"partitionOffsets": [{"partition": 3, "offset": 1}, {"partition": 1, "offset": -1},
@@ -119,7 +119,7 @@ def test_paced_options_validated():
         formats.paced_options({"start": "5", "end": "5"})
     with pytest.raises(ValueError):
         formats.paced_options({"partitions": "0"})
-    assert formats.paced_options({}) == (5, 0, 1000000, 2, None)
+    assert formats.paced_options({}) == (5, 0, 1000000, 2)
 
 
 def test_paced_resume_job(spark, sf_small):
