@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text_batches import columns_except, int_lists, map_texts, quoted
-from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, chunks
+from .tokenizer_files import ChunkEncoder
 
 #: Split pattern of the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces merged in step at most and at least, and the most bytes of each; others are merged one by one.
+MERGED_IN_STEP, FEWEST_IN_STEP, WIDEST_IN_STEP = 4096, 64, 64
+
 #: Ids decoded at once; a longer text comes alone, in full.
 DECODED_IDS = 1 << 20
 
@@ -84,32 +87,102 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class ByteEncoder:
-    """Encodes texts by a rank table, remembering the chunks it has merged."""
+class PairMerger:
+    """The merging of :func:`merge_piece` for many short pieces in step, one row of arrays for each."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.stop = ranks, max(ranks.values(), default=0) + 1  # an id that pairs with nothing
+        pairs = {
+            ranks[token[:i]] * (self.stop + 1) + ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self.keys = np.array([*sorted(pairs), 1 << 62])
+        self.found = np.array([*(pairs[k] for k in self.keys[:-1].tolist()), 0])
+        self.bytes = np.array([ranks.get(bytes([b]), self.stop) for b in range(256)])
+
+    def _pair(self, left: np.ndarray, right: np.ndarray, none: int) -> np.ndarray:
+        """Ranks of pairs of ids, ``none`` where they do not merge."""
+        key = left * (self.stop + 1) + right
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.found[at], none)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as packed little-endian 32-bit integers."""
+        merged: list[bytes] = [b""] * len(pieces)
+        widths: dict[int, list[int]] = {}
+        for k, piece in enumerate(pieces):
+            whole = self.ranks.get(piece)
+            if whole is not None:
+                merged[k] = whole.to_bytes(4, "little")
+            else:
+                widths.setdefault(1 << max(len(piece) - 1, 1).bit_length(), []).append(k)
+        for width, places in widths.items():
+            for start in range(0, len(places), MERGED_IN_STEP):
+                block = places[start : start + MERGED_IN_STEP]
+                own = [pieces[k] for k in block]
+                if width > WIDEST_IN_STEP or len(block) < FEWEST_IN_STEP:
+                    ids = (np.array(merge_piece(p, self.ranks), "<i4").tobytes() for p in own)
+                else:
+                    ids = self._merge_in_step(own, width)
+                for k, packed in zip(block, ids):
+                    merged[k] = packed
+        return merged
+
+    def _merge_in_step(self, pieces: list[bytes], width: int) -> list[bytes]:
+        count, row, none = len(pieces), width + 2, 1 << 40
+        sizes = np.fromiter(map(len, pieces), np.int64, count)
+        letters = np.frombuffer(b"".join(p.ljust(row, b"\0") for p in pieces), np.uint8).reshape(count, row)
+        place = np.arange(row)
+        live = place < sizes[:, None]
+        ids = np.where(live, self.bytes[letters], self.stop)
+        after = np.tile(np.minimum(place + 1, row - 1), (count, 1)).ravel()
+        before = np.tile(np.maximum(place - 1, 0), (count, 1)).ravel()
+        tree = np.empty((count, 2 * width), np.int64)
+        tree[:, width:] = self._pair(ids[:, :width], ids[:, 1 : width + 1], none) * width + place[:width]
+        for low in (1 << k for k in range(width.bit_length() - 2, -1, -1)):
+            tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
+        live, ids, tree = live.ravel(), ids.ravel(), tree.ravel()
+        rows = np.arange(count)
+        while True:
+            best = tree[rows * (2 * width) + 1]
+            rows, best = rows[best < none * width], best[best < none * width]
+            if not len(rows):
+                break
+            at, i = rows * row, best % width
+            joined = after[at + i]
+            end = after[at + joined]
+            after[at + i], before[at + end] = end, i
+            ids[at + i], live[at + joined] = best // width, False
+            left = before[at + i]  # the piece's first symbol is its own left neighbour
+            changed = np.stack([i, left])
+            leaf = self._pair(ids[at + changed], ids[at + after[at + changed]], none) * width + changed
+            node = rows * (2 * width) + width
+            tree[node + joined] = none * width
+            tree[node + changed] = leaf
+            base, node = rows * (2 * width), width + np.stack([i, left, joined])
+            while node[0, 0] > 1:
+                node >>= 1
+                tree[base + node] = np.minimum(tree[base + 2 * node], tree[base + 2 * node + 1])
+        lengths = np.cumsum(live.reshape(count, row).sum(1)) * 4
+        packed = ids[live].astype("<i4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *lengths.tolist()], lengths.tolist())]
+
+
+class ByteEncoder(ChunkEncoder):
+    """Encodes texts by a rank table, into packed little-endian 32-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.split = ranks, regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.pieces = Recent(self._merge, REMEMBERED_PIECES)
-        self.known = Recent(lambda chunk: self._split(" " + chunk), REMEMBERED_CHUNKS)
+        split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+        merger = PairMerger(ranks)
+        super().__init__(split.findall, lambda pieces: merger.merge([p.encode() for p in pieces]))
         tokens = {rank: token for token, rank in ranks.items()}
         known = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
         self.letters = np.frombuffer(b"".join(known), np.uint8)
         self.sizes = np.array([len(t) for t in known], np.int64)
         self.places = np.cumsum(self.sizes) - self.sizes
 
-    def _merge(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        return np.array(merge_piece(data, self.ranks) if whole is None else [whole], "<i4").tobytes()
-
-    def _split(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as little-endian 32-bit integers."""
-        first, *later = chunks(text)
-        return self._split(first) + b"".join(map(self.known.__getitem__, later))
-
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ids stand for, and where in them each id ends."""
         sizes = self.sizes[ids]
@@ -135,7 +208,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str =
 
     def run(texts):
         encode = byte_encoder(ranks_path).encode
-        return [int_lists([encode(t) for t in texts])]
+        return [int_lists(encode(texts))]
 
     return map_texts(df, text, added, run, keep)
 

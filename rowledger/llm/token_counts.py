@@ -20,19 +20,12 @@ from pyspark.sql import types as T
 
 from .bpe import SPLIT_PATTERN, merge_piece
 from .text_batches import int_lists, map_texts
-from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, chunks
+from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, byte_letters, chunks
 
 _CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies print for each byte: itself if visible, else the next from U+0100."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class PrefixCounter:
     """Token counts of all prefixes under a byte-level BPE tokenizer file (``.json``)."""
 

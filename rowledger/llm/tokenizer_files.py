@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -21,6 +22,15 @@ _CUT = re.compile(r" (?=\S)")
 _SIGNS = r"!#$%&*,./:;=?@|\n"
 _EDGE = re.compile(rf"(?<=[^\W_])(?=[{_SIGNS}])|(?<=[{_SIGNS}])(?=[^\W_])")
 _WHOLE = re.compile(r"<\||\s\s")
+#: A word of Latin letters that every tokenizer takes as one piece.
+_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies print for each byte: itself if visible, else the next from U+0100."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 def chunks(text: str) -> list[str]:
@@ -29,7 +39,7 @@ def chunks(text: str) -> list[str]:
 
 
 class Recent(dict):
-    """Results of ``work`` for recently used keys: those of the last ``size`` new ones, and as many before."""
+    """Results of ``work`` for recently used keys: those of about the last ``size`` new ones, and as many before."""
 
     def __init__(self, work, size: int):
         super().__init__()
@@ -39,51 +49,88 @@ class Recent(dict):
         value = self.older.get(key)
         if value is None:
             value = self.work(key)
+        self.remember({key: value})
+        return value
+
+    def recall(self, keys) -> dict:
+        """Those of ``keys`` that are remembered, with their results."""
+        found = {k: self[k] for k in keys if k in self}
+        if self.older:
+            again = {k: self.older[k] for k in keys if k in self.older and k not in found}
+            self.remember(again)
+            found |= again
+        return found
+
+    def remember(self, results: dict) -> None:
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
-        self[key] = value
-        return value
+        self.update(results)
+
+
+class ChunkEncoder:
+    """Ids of whole texts, joined from those of remembered chunks. What is new in a list of texts is encoded together.
 
+    ``cut`` splits a chunk into pieces whose ids do not depend on each other (letters alone are one piece), and
+    ``encode_pieces`` returns the packed ids of each of a list of pieces.
+    """
 
-class TextEncoder:
-    """Ids of whole texts as packed little-endian unsigned integers of ``dtype``."""
+    def __init__(self, cut, encode_pieces):
+        self.cut, self.encode_pieces = cut, encode_pieces
+        self.known = Recent(None, REMEMBERED_CHUNKS)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        parts = [chunks(t) for t in texts]
+        distinct = set().union(*(p[1:] for p in parts))
+        found = self.known.recall(distinct)
+        words, others = [], {}
+        for chunk in distinct - found.keys():
+            if chunk.isalpha():
+                words.append(chunk)
+            else:
+                others[chunk] = self.cut(" " + chunk)
+        firsts = [self.cut(p[0]) for p in parts]
+        pieces = list(set().union(map(" ".__add__, words), *others.values(), *firsts))
+        ids = dict(zip(pieces, self.encode_pieces(pieces)))
+        new = {c: ids[" " + c] for c in words} | {c: b"".join([ids[p] for p in own]) for c, own in others.items()}
+        self.known.remember(new)
+        found |= new
+        return [b"".join([*map(ids.__getitem__, first), *map(found.__getitem__, p[1:])]) for first, p in zip(firsts, parts)]
+
+
+class TextEncoder(ChunkEncoder):
+    """Ids of whole texts by a tokenizer file, packed as little-endian unsigned integers of ``dtype``."""
 
     def __init__(self, path: str, dtype: str = "<u4"):
         from tokenizers import Tokenizer
 
+        super().__init__(lambda chunk: [chunk] if _WHOLE.search(chunk) else _EDGE.split(chunk), self._encode_pieces)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(dtype)
-        self.pieces: dict[str, bytes] = {}
-        self.known = Recent(self._encode_chunk, REMEMBERED_CHUNKS)
-
-    def _encode_new(self, pieces: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.pieces[piece] = np.array(found.ids, self.dtype).tobytes()
-
-    @staticmethod
-    def _pieces(chunk: str) -> list[str]:
-        return [chunk] if _WHOLE.search(chunk) else _EDGE.split(chunk)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self._pieces(" " + chunk)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [chunks(t) for t in texts]
-        firsts = [self._pieces(c[0]) for c in cut]
-        wanted = {p for pieces in firsts for p in pieces}
-        for chunk in set().union(*(c[1:] for c in cut)) - self.known.keys():
-            if chunk not in self.known.older:
-                wanted.update(self._pieces(" " + chunk))
-        if len(self.pieces) > 2 * REMEMBERED_PIECES:
-            self.pieces = {}
-        self._encode_new(list(wanted - self.pieces.keys()))
-        piece, later = self.pieces.__getitem__, self.known.__getitem__
-        try:
-            return [b"".join([*map(piece, first), *map(later, c[1:])]) for first, c in zip(firsts, cut)]
-        except KeyError:  # a chunk was forgotten while these texts were joined
-            self._encode_new(list({p for c in cut for x in c[1:] for p in self._pieces(" " + x)} - self.pieces.keys()))
-            return [b"".join([*map(piece, first), *map(later, c[1:])]) for first, c in zip(firsts, cut)]
+        self.spell = self._speller()
+
+    def _speller(self):
+        """How the tokenizer spells a plain word for its merges, found from a sample; None if in another way."""
+        letters = {b: c for c, b in byte_letters().items()}
+        as_is = lambda word: word.encode().decode("latin-1").translate(letters)
+        lowered = lambda word: as_is(word.strip().lower())
+        sample, normal, split = " Ab\u00c9", self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if split is None:
+            return None
+        parts = [part for part, _ in split.pre_tokenize_str(normal.normalize_str(sample) if normal else sample)]
+        return next((spell for spell in (as_is, lowered) if parts == [spell(sample)]), None)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Plain words go straight to the tokenizer's merges, all else through the whole tokenizer."""
+        plain = [self.spell is not None and _WORD.fullmatch(p) is not None for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, plain) if not w], add_special_tokens=False))
+        merge, spell, kind = self.tokenizer.model.tokenize, self.spell, self.dtype.char
+        found = []
+        for piece, word in zip(pieces, plain):
+            ids = [t.id for t in merge(spell(piece))] if word else next(others).ids
+            found.append(struct.pack(f"<{len(ids)}{kind}", *ids))
+        return found
 
 
 @functools.lru_cache(maxsize=4)

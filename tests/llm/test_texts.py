@@ -52,7 +52,7 @@ def test_byte_bpe_equals_the_library(docs):
         assert bytes(row.decoded) == (row.text or "").encode()
     encoder = bpe.byte_encoder(path)
     for text in random_texts(500):
-        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode_ordinary(text)
+        assert np.frombuffer(encoder.encode([text])[0], "<i4").tolist() == library.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
