@@ -34,9 +34,9 @@ from .text_batches import columns_except, quoted, slices
 
 LEAD = 100
 #: Bytes of one text looked at together; longer texts are taken in overlapping parts.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 #: Suffixes that a task folds at once.
-FOLDED_ROWS = 3_000_000
+FOLDED_ROWS = 1_500_000
 #: Texts from which the borders between buckets are sampled, about so many.
 SAMPLED_TEXTS = 2_000
 

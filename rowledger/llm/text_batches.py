@@ -16,7 +16,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, never cutting a row."""
+    """Cut batches so that each holds about ``limit`` bytes of text, never cutting a row.
+
+    After the last one, Arrow's unused memory goes back to the system: Spark keeps Python workers for later tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0)
         block = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // limit
@@ -24,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def columns_except(df: DataFrame, names: Iterable[str]) -> list[str]:

@@ -15,7 +15,7 @@ import struct
 import numpy as np
 
 #: Different chunks, and pieces of them, remembered by each Python worker; twice as many at most.
-REMEMBERED_CHUNKS, REMEMBERED_PIECES = 250_000, 150_000
+REMEMBERED_CHUNKS, REMEMBERED_PIECES = 150_000, 150_000
 
 _CUT = re.compile(r" (?=\S)")
 #: Between a letter or digit and a sign such as a full stop; never within white space or special strings.

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,8 @@ from .text_batches import map_texts
 
 #: Texts that the classifier is fitted on: confirmed toxic ones and unlabelled ones, at most about so many.
 TOXIC_ROWS, UNLABELLED_ROWS = 4_000, 8_000
+#: A word that fewer toxic texts hold is no evidence.
+LEAST_TEXTS = 5
 _EDGES = ".,;:!?\"'()[]{}<>|#*$%&-_/\\"
 
 
@@ -42,6 +45,19 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + sum(map(self.weights.__getitem__, sorted(found)))))))
 
 
+def frequent_words(texts: pa.ChunkedArray, least: int = LEAST_TEXTS) -> list[list[str]]:
+    """The words of each text, without those that fewer than ``least`` of the texts hold."""
+    sizes = pc.list_value_length(texts).to_numpy()
+    words = pc.list_flatten(texts).combine_chunks().dictionary_encode()
+    codes = words.indices.to_numpy()
+    often = np.bincount(codes, minlength=len(words.dictionary)) >= least
+    kept = often[codes]
+    names = words.dictionary.filter(pa.array(often)).to_pylist()
+    found = [names[i] for i in (np.cumsum(often) - 1)[codes[kept]].tolist()]
+    ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(sizes, dtype=np.int64))].tolist()
+    return [found[start:end] for start, end in zip(ends, ends[1:])]
+
+
 def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, least: float = 0.005, steps: int = 300,
           rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit a linear classifier on word sets by the non-negative risk estimator.
@@ -54,7 +70,7 @@ def train(toxic: list[list[str]], unlabelled: list[list[str]], prior: float, lea
     prior = min(max(prior, 1e-4), 0.5)
     inside, around = (Counter(w for text in texts for w in text) for texts in (toxic, unlabelled))
     lift = prior**-0.5
-    words = sorted(w for w, n in inside.items() if n >= max(5, least * len(toxic)) and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
+    words = sorted(w for w, n in inside.items() if n >= max(LEAST_TEXTS, least * len(toxic)) and n / len(toxic) > lift * (around[w] + 1) / (len(unlabelled) + 1))
     place = {w: i for i, w in enumerate(words)}
 
     def cells(texts):
@@ -107,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
         texts, "text", T.StructType([T.StructField("words", T.ArrayType(T.StringType()), False)]),
         lambda batch: [pa.array([sorted(words_of(t)) for t in batch], pa.list_(pa.string()))], keep=["doc_id", "is_toxic"],
     ).toArrow().sort_by("doc_id")
-    words, flags = rows["words"].to_pylist(), rows["is_toxic"].to_pylist()
+    words, flags = frequent_words(rows["words"]), rows["is_toxic"].to_pylist()
     positive = [w for w, flag in zip(words, flags) if flag]
     # The unlabelled part stands for the whole corpus, so toxic texts are in it at their share.
     prior = toxic / max(1, labelled)
