@@ -7,7 +7,8 @@ Generator row formats (the numbered-row sources print exactly these):
 * continuous:   ``Partition: {p} || Row {n} in range of {start} and {end}``
 
 The sink renders a row as ``[v1,v2,...]``: values cast to text by Spark, no
-spaces added, nulls written as ``null``. A task attempt that fails ends its trace
+spaces added, nulls written as ``null``, timestamps with at least one digit of
+their fraction. A task attempt that fails ends its trace
 with the marker line ``>>> ABORTED <<<``.
 """
 
@@ -72,10 +73,17 @@ def continuous_row_text(p: Column, n: Column, start: Column, end: Column) -> Col
     )
 
 
+def _value_text(df: DataFrame, name: str) -> Column:
+    text = df[name].cast("string")
+    if not df.select(df[name]).schema[0].dataType.typeName().startswith("timestamp"):
+        return text
+    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+
+
 def render_row_text(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """``[v1,v2,...]`` of the given columns (all by default), nulls as ``null``."""
     names = list(columns) if columns is not None else df.columns
-    parts = [F.coalesce(df[name].cast("string"), F.lit("null")) for name in names]
+    parts = [F.coalesce(_value_text(df, name), F.lit("null")) for name in names]
     if not parts:
         return F.lit("[]")
     return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rowledger.functions.integers import idiv
-from rowledger.functions.text import PLACEHOLDERS, parse_generator_text
+from rowledger.functions.text import PLACEHOLDERS, microbatch_row_text, parse_generator_text
 
 # Row numbers per bucket when looking for gaps: bounds the rows one window
 # partition sorts, so one huge source partition is split over many tasks.
@@ -140,20 +140,15 @@ def rows_past_end(stream_rows: DataFrame) -> DataFrame:
     return rows.groupBy("job_id", "partition", "row").agg(F.min("range_hi").alias("end_at"))
 
 
-def exactly_once_audit(
-    offset_lines: DataFrame, committed_batches: DataFrame, stream_rows: DataFrame, sink_jobs: DataFrame, sizes: DataFrame
-) -> DataFrame:
-    """Per committed batch of a file-sink micro-batch query: missing, extra and repeated rows.
+def promised_batches(offset_lines: DataFrame, committed_batches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Committed batches with the range their log promises: partitions 1 to ``P``, rows after ``lo`` up to ``hi``.
 
-    ``offset_lines`` has (checkpoint, batch_id, offset_json); ``committed_batches``
-    (checkpoint, batch_id); ``sizes`` (checkpoint, partitions, rows_per_partition).
-    The expected rows are never generated: the count of expected pairs that
-    landed is taken from the landed rows that fall inside the promised range,
-    and the missing and extra counts follow from it.
+    Takes the same tables as :func:`exactly_once_audit`. Batches without a
+    readable offset are left out.
     """
     from rowledger.operators.checkpoints import rownum
 
-    batches = (
+    return (
         committed_batches.join(offset_lines, ["checkpoint", "batch_id"])
         .join(sizes, "checkpoint")
         .select(
@@ -166,6 +161,47 @@ def exactly_once_audit(
         .where(F.col("hi").isNotNull())
         .withColumn("lo", F.col("hi") - F.col("R"))
     )
+
+
+def repaired_rows(batches: DataFrame, stream_rows: DataFrame, sink_jobs: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Every row that ``batches`` (see :func:`promised_batches`) promise, once; ``restored`` if it had not landed.
+
+    Ranges are unfolded ``block`` rows at a time, so a long one never becomes one
+    large array. Landed rows outside the promised ranges are not returned.
+    """
+    starts = F.explode(F.sequence(F.col("lo") + 1, F.col("hi"), F.lit(block).cast("bigint")))
+    promised = (
+        batches.select("*", F.explode(F.sequence(F.lit(1), F.col("P").cast("int"))).alias("partition"))
+        .select("*", starts.alias("first"))
+        .select("*", F.explode(F.sequence("first", F.least(F.col("first") + block - 1, "hi"))).alias("row"))
+        .select(
+            "checkpoint", "batch_id", "partition", "row",
+            microbatch_row_text(F.col("partition"), F.col("row"), F.col("lo"), F.col("hi")).alias("string_value"),
+        )
+    )
+    runs = sink_jobs.where(F.col("checkpoint").isNotNull()).select("job_id", "checkpoint").distinct()
+    landed = (
+        stream_rows.join(runs, "job_id")
+        .select("checkpoint", F.col("epoch_id").alias("batch_id"), "string_value", F.lit(False).alias("restored"))
+        .distinct()
+    )
+    return promised.join(landed, ["checkpoint", "batch_id", "string_value"], "left").select(
+        "checkpoint", "batch_id", "partition", "row", "string_value", F.coalesce("restored", F.lit(True)).alias("restored")
+    )
+
+
+def exactly_once_audit(
+    offset_lines: DataFrame, committed_batches: DataFrame, stream_rows: DataFrame, sink_jobs: DataFrame, sizes: DataFrame
+) -> DataFrame:
+    """Per committed batch of a file-sink micro-batch query: missing, extra and repeated rows.
+
+    ``offset_lines`` has (checkpoint, batch_id, offset_json); ``committed_batches``
+    (checkpoint, batch_id); ``sizes`` (checkpoint, partitions, rows_per_partition).
+    The expected rows are never generated: the count of expected pairs that
+    landed is taken from the landed rows that fall inside the promised range,
+    and the missing and extra counts follow from it.
+    """
+    batches = promised_batches(offset_lines, committed_batches, sizes)
     landed = generator_rows_by_checkpoint(stream_rows, sink_jobs).select(
         "checkpoint", F.col("epoch_id").alias("batch_id"), "partition", "row"
     )

@@ -115,8 +115,8 @@ def rows_past_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.rows_past_end(read_table(spark, data_dir, "stream_rows"))
 
 
-def exactly_once_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Committed micro-batches of file-sink queries: landed rows against the logged range."""
+def _file_sink_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Of micro-batch queries with a file sink and one valid load request: offset lines, committed batches, sizes."""
     jobs = read_table(spark, data_dir, "sink_jobs")
     logs = _logs(spark, data_dir)
     runs = jobs.where(F.col("checkpoint").isNotNull())
@@ -134,9 +134,26 @@ def exactly_once_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = eligible.join(valid, "config_id").select("checkpoint", "partitions", "rows_per_partition")
     committed = logs.where(F.col("log_kind") == "commits").select("checkpoint", "batch_id").distinct()
-    return ld.exactly_once_audit(
-        ck.offsets_lines(logs), committed, read_table(spark, data_dir, "stream_rows"), jobs, sizes
-    )
+    return ck.offsets_lines(logs), committed, sizes
+
+
+def exactly_once_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed micro-batches of file-sink queries: landed rows against the logged range."""
+    offsets, committed, sizes = _file_sink_logs(spark, data_dir)
+    landed, jobs = read_table(spark, data_dir, "stream_rows"), read_table(spark, data_dir, "sink_jobs")
+    return ld.exactly_once_audit(offsets, committed, landed, jobs, sizes)
+
+
+def landed_rows_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every committed batch of file-sink queries from its logged range, into a table of its own.
+
+    Lost rows are generated again (``restored``); repeated rows and rows that no
+    range promises are left out.
+    """
+    landed, jobs = read_table(spark, data_dir, "stream_rows"), read_table(spark, data_dir, "sink_jobs")
+    out = fresh_folder(spark, "repaired")
+    ld.repaired_rows(ld.promised_batches(*_file_sink_logs(spark, data_dir)), landed, jobs).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 # Reference SQL (DuckDB dialect).

@@ -497,7 +497,7 @@ def _decimal_text(value: float | None, single: bool) -> str | None:
 
 
 def _render(batch, rendered: bool = False):
-    """``[v1,v2,...]`` per row of an Arrow batch as Spark casts the values, nulls as ``null``.
+    """``[v1,v2,...]`` per row of an Arrow batch as the library renders rows, nulls as ``null``.
 
     ``rendered`` says that the one column already holds such lines.
     """
@@ -511,10 +511,12 @@ def _render(batch, rendered: bool = False):
         try:
             if pa.types.is_floating(col.type):
                 single = col.type == pa.float32()
-                text = pa.array([_decimal_text(v, single) for v in col.to_pylist()], pa.string())
+                coded = col.dictionary_encode()  # a column often repeats its values
+                text = pa.array([_decimal_text(v, single) for v in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
             elif pa.types.is_timestamp(col.type):
                 text = pc.strftime(col, "%Y-%m-%d %H:%M:%S")  # in the session's time zone; the seconds have a fraction
-                text = pc.replace_substring_regex(text, r"\.?0*$", "") if col.type.unit != "s" else text
+                fraction = col.type.unit != "s"
+                text = pc.replace_substring_regex(text, r"(\.\d+?)0*$" if fraction else "$", r"\1" if fraction else ".0")
             else:
                 text = pc.cast(col, pa.string())
         except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
