@@ -43,7 +43,7 @@ SAMPLED_TEXTS = 2_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 STRETCH = "doc long, low int, high int, settled boolean, open boolean"
 #: Suffixes of one task for one bucket travel as packed columns, a third of the size of single rows.
-PACKED = {"first": "<i8", "second": "<i8", "doc": "<i8", "low": "<i4", "span": "<u2", "repeated": "?"}
+PACKED = {"first": "<i8", "second": "<i8", "doc": "<i8", "low": "<i4", "span": "<u4", "repeated": "?"}
 SUFFIX = "bucket int, " + ", ".join(f"{c} binary" for c in PACKED)
 
 
@@ -133,14 +133,14 @@ def _runs(same: np.ndarray) -> np.ndarray:
     return same | np.append(same[1:], False)
 
 
-def _joined(doc: np.ndarray, low: np.ndarray, high: np.ndarray, most: int = (1 << 31) - 1) -> tuple[np.ndarray, ...]:
-    """Merge stretches of one text that follow each other, within blocks of ``most`` places."""
+def _joined(doc: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge stretches of one text that follow each other."""
     if not len(doc):
         return doc, low, high
     order = np.lexsort((low, doc))
     doc, low, high = doc[order], low[order], high[order]
     start = np.ones(len(doc), bool)
-    start[1:] = (doc[1:] != doc[:-1]) | (low[1:] != high[:-1] + 1) | (low[1:] // most != low[:-1] // most)
+    start[1:] = (doc[1:] != doc[:-1]) | (low[1:] != high[:-1] + 1)
     return doc[start], low[start], high[np.append(start[1:], True)]
 
 
@@ -179,7 +179,7 @@ class Buckets:
         equal = np.zeros(len(first), bool)
         equal[1:] = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
         same[order], several[order] = equal, _runs(equal)
-        known = _joined(doc[same], low[same], high[same], 1 << 16)
+        known = _joined(doc[same], low[same], high[same])
         own = _mixed(known[0].astype(np.uint64) + known[1].astype(np.uint64)).view(np.int64)
         parts = [first[~same], second[~same], doc[~same], low[~same], (high - low)[~same], several[~same]]
         extra = [own, np.zeros(len(own), np.int64), known[0], known[1], known[2] - known[1], np.ones(len(own), bool)]

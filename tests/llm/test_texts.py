@@ -115,21 +115,34 @@ def test_differing_paragraphs_are_recovered():
     assert set(gone.tolist()) == set(a.tolist()) - set(b.tolist()) and set(come.tolist()) == set(b.tolist()) - set(a.tolist())
 
 
-@pytest.mark.parametrize("length", [4, 30, 200])
-def test_repeated_strings_are_cut(docs, length):
-    rows = suffix_dedup.remove_repeats(docs, length=length).collect()
-    texts = [(t or "").encode() for _, t, _ in ROWS]
+def without_repeats(texts, length):
+    """What is left of each text, and how many bytes are cut, by comparing all strings."""
     places = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
-    expected = Counter()
+    left = []
     for text in texts:
         covered = np.zeros(len(text), bool)
         for i in range(len(text) - length + 1):
             if places[text[i : i + length]] > 1:
                 covered[i : i + length] = True
-        expected[bytes(b for b, cut in zip(text, covered) if not cut), int(covered.sum())] += 1
+        left.append((bytes(b for b, cut in zip(text, covered) if not cut), int(covered.sum())))
+    return left
+
+
+@pytest.mark.parametrize("length", [4, 30, 200])
+def test_repeated_strings_are_cut(docs, length):
+    rows = suffix_dedup.remove_repeats(docs, length=length).collect()
+    expected = Counter(without_repeats([(t or "").encode() for _, t, _ in ROWS], length))
     assert Counter((bytes(r.kept_text), sum(s.end - s.start for s in r.removed)) for r in rows) == expected
 
 
+def test_long_repeats_are_cut(spark):
+    line = "One line that stands here many thousand times.\n"
+    texts = [line * 4200 + " ".join(map(str, range(500))) + line * 1400, "other"]
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    expected = without_repeats([t.encode() for t in texts], 200)
+    assert sorted((bytes(r.kept_text), sum(s.end - s.start for s in r.removed)) for r in rows) == sorted(expected)
+
+
 def test_buckets_split_equal_leading_bytes():
     buckets = suffix_dedup.Buckets(4, [(5, 1), (5, 9), (8, 0)])
     first, second = np.array([1, 5, 5, 5, 7, 8, 9]), np.array([0, 0, 1, 9, 3, 0, 0])
