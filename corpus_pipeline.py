@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur in several places."""
-    left = suffix_dedup.remove_repeats(docs).withColumn("text", F.try_validate_utf8("kept_text"))
+    """Documents without the passages that occur in several places, cut between characters."""
+    left = suffix_dedup.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept_text").cast("string"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -310,14 +310,26 @@ def _whole_strings(joined: DataFrame, length: int, buckets: Buckets) -> DataFram
     return joined.mapInArrow(run, SUFFIX)
 
 
-def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", length: int = 200, keep=None) -> DataFrame:
+def _whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """A cut of UTF-8 text, widened to take all of the characters at its ends."""
+    while 0 < start and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def remove_repeats(
+    df: DataFrame, text: str = "text", key: str = "doc_id", length: int = 200, keep=None, whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8 and never joined; overlapping places count, and all
     copies go, the first included. Strings are judged on the input, not on what
     is left. Adds ``n_bytes``, ``removed`` (the cut spans, as arrays of start and
     end bytes) and ``kept_text`` (binary, since a cut may fall inside a
-    character). A null or shorter text stays whole; null becomes empty bytes.
+    character). With ``whole_characters``, a cut also takes what it would leave of
+    a character, so ``kept_text`` is valid UTF-8. A null or shorter text stays whole; null becomes empty bytes.
     Repeated rows count as copies of each other. ``key`` only spreads the rows and
     may hold nulls or repeat.
     """
@@ -344,10 +356,11 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 whole = (whole or "").encode()
                 cuts, end, rest = [], 0, []
                 for a, b in sorted(zip(low or (), high or ())):
-                    if cuts and a <= cuts[-1]["end"]:
-                        cuts[-1]["end"] = max(cuts[-1]["end"], b + length)
+                    start, stop = _whole_characters(whole, a, b + length) if whole_characters else (a, b + length)
+                    if cuts and start <= cuts[-1]["end"]:
+                        cuts[-1]["end"] = max(cuts[-1]["end"], stop)
                     else:
-                        cuts.append({"start": a, "end": b + length})
+                        cuts.append({"start": start, "end": stop})
                 for cut in cuts:
                     rest.append(whole[end : cut["start"]])
                     end = cut["end"]
