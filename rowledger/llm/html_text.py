@@ -24,6 +24,8 @@ _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidde
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = set("head script style template title noscript iframe noembed noframes datalist textarea select audio video canvas object svg".split())
+#: What a head may hold; anything else ends it, with or without its closing tag.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section hr figure form fieldset".split())
 BLOCKS = SPACED | set("html body div nav header footer main aside address li dt dd tr caption figcaption details summary legend center option".split())
@@ -83,9 +85,15 @@ def build_tree(html: str) -> Node:
                 del stack[last:]
                 return
 
+    def write(text: str) -> None:
+        text = unescape(text)
+        if stack[-1].tag == "head" and text.strip(" \t\r\n\f"):
+            stack.pop()
+        stack[-1].children.append(text)
+
     while match := _TOKEN.search(html, at):
         if match.start() > at:
-            stack[-1].children.append(unescape(html[at : match.start()]))
+            write(html[at : match.start()])
         at = match.end()
         closing, tag, attributes = match.groups()
         if not tag:
@@ -99,6 +107,8 @@ def build_tree(html: str) -> Node:
                 if stack[depth].tag in ("td", "th") and tag not in ("tr", "table", "thead", "tbody", "tfoot"):
                     break  # a tag closed in a cell was opened in it
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in IMPLIED:
             close(*IMPLIED[tag])
         if tag in _ENDS_PARAGRAPH:
@@ -112,7 +122,7 @@ def build_tree(html: str) -> Node:
         elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
     if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+        write(html[at:])
     return root
 
 

@@ -236,6 +236,12 @@ def test_visible_text(spark):
     assert sorted((r.page_id, r.text) for r in html_text.extract_text(pages).collect()) == [(1, ""), (2, "x"), (2, "x"), (3, "<")]
 
 
+@pytest.mark.parametrize("body", ["<p>Hello", "Hello", "<body>Hello", "</head>Hello", "<my-part>Hello</my-part>"])
+def test_head_ends_without_its_closing_tag(body):
+    head = "<html><head>\n<meta charset=utf-8><title>T</title>\n<style>p {}</style><template><p>no</template>\n"
+    assert html_text.visible_text(head + body) == "Hello"
+
+
 def test_digest_of_ids(spark):
     row = spark.range(1).select(bpe.digest_of_ids(F.array(F.lit(1), F.lit(20))).alias("x")).first()
     assert row.x == hashlib.sha256(b"1,20").hexdigest()
