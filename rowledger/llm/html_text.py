@@ -23,12 +23,14 @@ _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidde
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head script style template title noscript iframe noembed noframes datalist textarea select audio video canvas object svg".split())
+HIDDEN = set("head script style template title noscript iframe noembed noframes datalist audio video canvas object".split())
 #: What a head may hold; anything else ends it, with or without its closing tag.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section hr figure form fieldset".split())
-BLOCKS = SPACED | set("html body div nav header footer main aside address li dt dd tr caption figcaption details summary legend center option".split())
+BLOCKS = SPACED | set("html body div nav header footer main aside address li dt dd tr caption figcaption details summary legend center option optgroup textarea".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = set("desc metadata defs symbol clippath mask pattern marker".split())
 #: What an opening tag closes if it is still open, up to the nearest of the given ancestors.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -41,9 +43,10 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
-_ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption", "option"}
+_ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption", "option", "optgroup", "textarea"}
 _HOLDS_PARAGRAPHS = {"td", "th", "table", "button", "object", "body", "html"}
 
 
@@ -117,7 +120,8 @@ def build_tree(html: str) -> Node:
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(html, at)
-            node.children.append(html[at : end.start()])
+            text = html[at : end.start()]
+            node.children.append(unescape(text).replace("\r\n", "\n").removeprefix("\n") if tag == "textarea" else text)
             at = end.end()
         elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
@@ -185,6 +189,50 @@ def align(rows: list[list[str]]) -> list[str]:
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
 
 
+def shown_options(select: Node) -> list[str | Node]:
+    """All options of a list; of a menu, the text of the selected option, or else of the first that can be chosen."""
+    size = select.attribute("size") or ""
+    if select.attribute("multiple") is not None or (size.isdecimal() and int(size) > 1):
+        return select.children
+    selected, free = [], []
+    todo = [(child, False) for child in reversed(select.children)]
+    while todo:
+        node, disabled = todo.pop()
+        if isinstance(node, str):
+            continue
+        disabled = disabled or node.attribute("disabled") is not None
+        if node.tag != "option":
+            todo += [(child, disabled) for child in reversed(node.children)]
+        elif node.attribute("selected") is not None:
+            selected.append(node)
+        elif not disabled:
+            free.append(node)
+    return [" ", *[part for option in selected[-1:] or free[:1] for part in labelled(option)], " "]
+
+
+def labelled(option: Node) -> list[str | Node]:
+    """What an option shows: its label, if it has one, instead of its text."""
+    label = option.attribute("label")
+    return [label] if label else option.children
+
+
+def drawn_texts(svg: Node) -> list[Node]:
+    """The texts of a drawing as blocks, since each has a place of its own."""
+    found, todo = [], svg.children[::-1]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str) or node.tag in UNDRAWN or node.hidden():
+            continue
+        if node.attribute("display") == "none" or node.attribute("visibility") == "hidden":
+            continue
+        if node.tag in ("text", "foreignobject"):
+            found.append(Node("div"))
+            found[-1].children = node.children
+        else:
+            todo += node.children[::-1]
+    return found
+
+
 def render(root: Node) -> str:
     """Text of all visible elements below ``root``. Works without recursion, so depth is no limit."""
     page = Page()
@@ -213,7 +261,7 @@ def render(root: Node) -> str:
                     page._put(line)
             elif tag in ("ul", "ol"):
                 lists.pop()
-            elif tag == "pre":
+            elif tag in ("pre", "textarea"):
                 plain -= 1
             elif tag == "li":
                 page.marked = False
@@ -239,15 +287,26 @@ def render(root: Node) -> str:
             page = Page()
         elif tag in ("ul", "ol"):
             lists.append(1 if tag == "ol" else None)
-        elif tag == "pre":
+        elif tag in ("pre", "textarea"):
             plain += 1
         elif tag == "li":
             number = lists[-1] if lists else None
             page.mark("  " * (len(lists) - 1) + ("- " if number is None else f"{number}. "))
             if number is not None:
                 lists[-1] = number + 1
+        children = item.children
+        if tag == "select":
+            children = shown_options(item)
+        elif tag == "option":
+            children = labelled(item)
+        elif tag == "optgroup":
+            children = [item.attribute("label") or "", *children]
+        elif tag == "svg":
+            children = drawn_texts(item)
+        elif tag == "tspan" and item.attribute("x") is not None:
+            page.new_block(1)  # a further line of a drawn text
         todo.append((item, True))
-        todo += [(child, False) for child in reversed(item.children)]
+        todo += [(child, False) for child in reversed(children)]
     return page.text()
 
 

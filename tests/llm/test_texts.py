@@ -242,6 +242,17 @@ def test_head_ends_without_its_closing_tag(body):
     assert html_text.visible_text(head + body) == "Hello"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>Note<textarea>\na &lt;b>\n  c</textarea>", "Note\na <b>\n  c"),
+    ("Size<select><option>S<option selected>M<option>L</select>now", "Size M now"),
+    ("<select><option disabled>Choose<optgroup label=g><option>S<option>M</select>", "S"),
+    ("<select multiple><optgroup label=g><option>S<option label=Medium>M<optgroup label=h><option>L</select>", "g\nS\nMedium\nh\nL"),
+    ("<svg><title>t</title><defs><text>no</text></defs><g><text>one <tspan>line</tspan><tspan x=0>two</tspan></text><text>3</text></g></svg>", "one line\ntwo\n3"),
+])
+def test_text_of_controls_and_drawings(html, text):
+    assert html_text.visible_text(html) == text
+
+
 def test_digest_of_ids(spark):
     row = spark.range(1).select(bpe.digest_of_ids(F.array(F.lit(1), F.lit(20))).alias("x")).first()
     assert row.x == hashlib.sha256(b"1,20").hexdigest()
