@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 from ..tables import read_table
-from . import bpe, fingerprints, html_text, packing, quality_rules, simhash, suffix_dedup, token_counts, token_files, toxicity
+from . import bpe, filter_audit, fingerprints, html_text, packing, quality_rules, simhash, suffix_dedup, token_alignment, token_counts, token_files, toxicity
 from .tokenizer_files import text_encoder
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -108,3 +108,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, in all orders of the filters."""
+    failures = filter_audit.with_failures(read_table(spark, data_dir, "documents"), keep=["lang"])
+    marks = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    lost = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_audit.audit_orders(failures.join(marks, "doc_id", "left"), "ABCDE", F.col("lang"), lost)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and which pairs go together most."""
+    ranks, model = map(tokenizer_file, ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), ranks, model, keep=["doc_id"])
