@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from itertools import permutations
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .shards import kept_table
 from .term_matrix import term_matrix, word_totals
 from .text_batches import quoted
 
@@ -25,19 +27,19 @@ def with_failures(df: DataFrame, key: str = "doc_id", text: str = "text", keep=(
     An empty table gives no rows.
     """
     whole = F.coalesce(quoted(text), F.lit(""))
-    capitals = F.length(whole) - F.length(F.regexp_replace(whole, "[A-Z]+", ""))
     docs = df.select(
-        quoted(key).alias("__key"), *[quoted(c) for c in keep], whole.alias("__text"), F.sha2(whole, 256).alias("__digest"),
-        (100 * capitals > 10 * F.length(whole)).alias("C"), whole.rlike("[#$%&*|]").alias("D"),
+        quoted(key).alias("__key"), *[quoted(c) for c in keep], whole.alias("__text"),
+        F.sha2(whole, 256).alias("__digest"), F.length(whole).alias("__length"),
     )
-    matrix = term_matrix(docs, "__text", ["__key", "__digest", "C", "D", *keep])
-    totals = word_totals(matrix)
-    first = df.select(quoted(key).alias("__key"), F.sha2(whole, 256).alias("__digest")).groupBy("__digest").agg(F.min("__key").alias("__key"))
+    signs = {"__capitals": ascii_uppercase, "__signs": "#$%&*|"}
+    totals = kept_table(word_totals(term_matrix(docs, "__text", ["__key", "__digest", "__length", *keep], signs)), "totals")
+    first = totals.groupBy("__digest").agg(F.min("__key").alias("__key"), F.lit(True).alias("__first"))
     # Joined by key and text together, a text that many rows share is no hot key.
-    found = totals.join(first.withColumn("__first", F.lit(True)), ["__key", "__digest"], "left")
+    found = totals.join(first, ["__key", "__digest"], "left")
     return found.select(
         F.col("__key").alias(key), *[quoted(c) for c in keep],
-        (F.col("n_words") < 100).alias("A"), (100 * F.col("n_distinct") < 80 * F.col("n_words")).alias("B"), "C", "D",
+        (F.col("n_words") < 100).alias("A"), (100 * F.col("n_distinct") < 80 * F.col("n_words")).alias("B"),
+        (100 * F.col("__capitals") > 10 * F.col("__length")).alias("C"), (F.col("__signs") > 0).alias("D"),
         (F.col("__first").isNull() & F.col("__key").isNotNull()).alias("E"),
     )
 

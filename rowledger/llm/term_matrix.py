@@ -9,11 +9,11 @@ own shard, so only a shard's distinct words are dealt out to get their corpus-wi
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from .shards import kept_table, one_list, packed, unpacked
 from .text_batches import columns_except, quoted, slices
 
 #: Text bytes of the documents in one shard; a longer text makes a longer shard.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 
 def count_words(texts: list[bytes], codes: defaultdict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,17 +34,18 @@ def count_words(texts: list[bytes], codes: defaultdict) -> tuple[np.ndarray, np.
     keys = np.sort(np.repeat(np.arange(len(texts)) << 32, sizes) | found)
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     entries = keys[first]
-    return np.bincount(entries >> 32, minlength=len(texts)), entries & 0xFFFFFFFF, np.diff(first, append=len(keys))
+    counts = np.diff(first, append=len(keys)).astype("<u4")
+    return np.bincount(entries >> 32, minlength=len(texts)), entries.astype("<u4"), counts
 
 
-def _word_shards(df: DataFrame, text: str, keep) -> DataFrame:
+def _word_shards(df: DataFrame, text: str, keep, characters: Mapping[str, str]) -> DataFrame:
     """Shards whose terms are numbered by their own list of words."""
-    kept = [c for c in df.columns if keep is None or c in keep]
+    kept = [c for c in columns_except(df, characters) if keep is None or c in keep]
     source = df.select(*[quoted(c) for c in kept], quoted(text).alias("__text"))
     schema = T.StructType(
         [
             T.StructField("shard", T.LongType()),
-            T.StructField("rows", T.ArrayType(T.StructType(source.schema.fields[:-1]))),
+            T.StructField("rows", T.ArrayType(T.StructType([*source.schema.fields[:-1], *[T.StructField(c, T.LongType()) for c in characters]]))),
             *[T.StructField(name, T.BinaryType()) for name in ("starts", "codes", "counts")],
             T.StructField("words", T.ArrayType(T.StringType())),
         ]
@@ -63,12 +64,12 @@ def _word_shards(df: DataFrame, text: str, keep) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([shard]), one_list(rows), *arrays], names=schema.fieldNames())
 
         for part in slices(batches, "__text"):
-            texts = part.column(len(kept)).cast(pa.binary())
-            found = count_words([t or b"" for t in texts.to_pylist()], codes)
-            for into, new in zip((sizes, entries, counts), found):
+            texts = [t or b"" for t in part.column(len(kept)).cast(pa.binary()).to_pylist()]
+            for into, new in zip((sizes, entries, counts), count_words(texts, codes)):
                 into.append(new)
-            rows.append(part.select(range(len(kept))).to_struct_array())
-            held += pc.sum(pc.binary_length(texts)).as_py() or 0
+            found = [pa.array([len(t) - len(t.translate(None, c.encode("ascii"))) for t in texts], pa.int64()) for c in characters.values()]
+            rows.append(pa.StructArray.from_arrays([*part.columns[:-1], *found], [*kept, *characters]))
+            held += sum(map(len, texts))
             if held >= SHARD_BYTES:
                 yield result()
                 shard, held = shard + 1, 0
@@ -81,38 +82,33 @@ def _word_shards(df: DataFrame, text: str, keep) -> DataFrame:
 
 
 def _numbered(words: DataFrame) -> DataFrame:
-    """Each shard's words with their corpus-wide number ``term``: ``shard``, ``place``, ``term``.
+    """Each shard's words with their corpus-wide number ``term``: ``own``, ``place``, ``term``.
 
-    Equal words lie in one partition, one after the other, once for each shard that has them.
+    All rows of a word lie in one task, which numbers words as they come. The numbers are kept in the
+    shared folder: were they worked out anew for a lost executor, words could come in another order.
     """
-    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches):
-        term, last = (TaskContext.get().partitionId() << 33) - 1, None
+        terms, first = defaultdict(), TaskContext.get().partitionId() << 33
+        terms.default_factory = lambda: first + len(terms)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = batch.column(2)
-            new = np.ones(len(own), np.int64)
-            new[0] = own[0].as_py() != last
-            new[1:] = pc.not_equal(own[1:], own[:-1]).to_numpy(zero_copy_only=False)
-            terms = term + np.cumsum(new)
-            term, last = int(terms[-1]), own[-1].as_py()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(terms)], names=["shard", "place", "term"])
+            found = pa.array(map(terms.__getitem__, batch.column(2).cast(pa.binary()).to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["own", "place", "term"])
 
-    return words.repartition(partitions, "word").sortWithinPartitions("word", "shard").mapInArrow(run, "shard long, place int, term long")
+    return kept_table(words.repartition("word").mapInArrow(run, "own long, place int, term long"), "dictionary")
 
 
-def term_matrix(df: DataFrame, text: str = "text", keep=None) -> DataFrame:
+def term_matrix(df: DataFrame, text: str = "text", keep=None, characters: Mapping[str, str] | None = None) -> DataFrame:
     """The document-term matrix of all texts, one row for each shard.
 
     Columns: ``shard``, ``rows`` (the kept input columns of its documents), ``starts``,
     ``terms`` (both packed 64-bit integers) and ``counts`` (packed 32-bit integers). Entries
     ``starts[i]`` to ``starts[i + 1]`` belong to document ``i``. Words are runs without ASCII
-    white space, case-sensitive. Null and empty texts have no entries, repeated rows one set
+    white space, case-sensitive. ``characters`` adds columns to ``rows``: how often any of some ASCII
+    characters occur in each text. Null and empty texts have no entries, repeated rows one set
     each. An empty table gives no shards.
     """
-    shards = kept_table(_word_shards(df, text, keep), "terms")
+    shards = kept_table(_word_shards(df, text, keep, characters or {}), "terms")
     numbers = _numbered(shards.select("shard", F.posexplode("words").alias("place", "word")))
     schema = T.StructType([*[f for f in shards.schema if f.name in ("shard", "rows", "starts")], T.StructField("terms", T.BinaryType()), T.StructField("counts", T.BinaryType())])
 
@@ -122,7 +118,7 @@ def term_matrix(df: DataFrame, text: str = "text", keep=None) -> DataFrame:
         terms = packed(terms[unpacked(shard["codes"], "<u4")], "<i8")
         return pa.table([shard["shard"], shard["rows"], shard["starts"], terms, shard["counts"]], names=schema.fieldNames())
 
-    return shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("shard")).applyInArrow(run, schema)
+    return shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("own")).applyInArrow(run, schema)
 
 
 def word_totals(matrix: DataFrame) -> DataFrame:
