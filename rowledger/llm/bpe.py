@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text_batches import columns_except, int_lists, map_texts, quoted
-from .tokenizer_files import ChunkEncoder
+from .tokenizer_files import ChunkEncoder, RankEncoder
 
 #: Split pattern of the rank files: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -198,6 +198,13 @@ def byte_encoder(ranks_path: str) -> ByteEncoder:
     return ByteEncoder(read_ranks(ranks_path))
 
 
+@functools.lru_cache(maxsize=2)
+def rank_encoder(ranks_path: str, *special: str) -> RankEncoder:
+    """A library's encoder by the same ranks for this Python process; ``special`` strings take the ids after the ranks."""
+    ranks = read_ranks(ranks_path)
+    return RankEncoder(ranks, SPLIT_PATTERN, {s: max(ranks.values()) + 1 + i for i, s in enumerate(special)})
+
+
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", keep=None) -> DataFrame:
     """Add ``ids`` (array of int): the token ids of each whole text, special strings as plain text.
 

@@ -7,6 +7,7 @@ looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def end_of_text_encoder() -> Callable:
+    """What makes the encoder of the English byte-level vocabulary in a task; ``<|endoftext|>`` counts as one token."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    return lambda: bpe.rank_encoder(path, "<|endoftext|>").encode
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes that they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -37,8 +44,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into sequences of 2048 tokens, one row for each piece."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    pieces = packing.pack_texts(read_table(spark, data_dir, "documents"), lambda: text_encoder(path).encode, keep=["doc_id"])
+    encoder = end_of_text_encoder()
+    pieces = packing.pack_texts(read_table(spark, data_dir, "documents"), encoder, keep=["doc_id"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from .bpe import SPLIT_PATTERN, read_ranks
 from .shards import kept_table, one_list, unpacked
 from .text_batches import columns_except, quoted, slices
+from .tokenizer_files import RankEncoder
 
 #: Ends that one piece of a merge covers.
 PIECE_ENDS = 1 << 16
@@ -94,12 +95,11 @@ class TokenPairs:
 
     def __init__(self, ranks_path: str, model_path: str):
         import sentencepiece
-        import tiktoken
 
         ranks = read_ranks(ranks_path)
-        library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = RankEncoder(ranks, SPLIT_PATTERN)
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        self.encode_a = lambda texts: [library.encode_to_numpy(t, disallowed_special=()) for t in texts]
+        self.encode_a = lambda texts: list(map(encoder.ids, texts))
         self.encode_b = lambda texts: [np.array(ids, np.int32) for ids in model.encode(texts, num_threads=1)]
         by_rank = {rank: token for token, rank in ranks.items()}
         self.a = Vocabulary([by_rank.get(i, b"") for i in range(max(by_rank) + 1)])

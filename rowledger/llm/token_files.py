@@ -76,14 +76,14 @@ def write_token_files(df: DataFrame, folder: str, encode, order: str, length: in
     ids of ``dtype``. Spark range-partitions the rows, so file ``part`` holds what
     comes before file ``part + 1``. A task that runs again writes files of its
     own; only the files named in the returned manifest (one row per file, in
-    order) count. Null keys come first; rows of equal key are ordered by their
-    text; a null text is empty. An empty table gives an empty manifest.
+    order) count. Null keys come first; rows of equal key are ordered by a
+    hash of their text; a null text is empty. An empty table gives an empty manifest.
     """
     source = df.select(quoted(order).alias("key"), quoted(text).alias("text"))
     kind = source.schema["key"].dataType
     if kind.typeName() not in ("byte", "short", "integer", "long", "string"):
         raise TypeError(f"documents are ordered by an integer or string column, not {kind.simpleString()}")
-    rows = source.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    rows = source.repartitionByRange("key", F.xxhash64("text")).sortWithinPartitions("key", F.xxhash64("text"), "text")
     end = np.array([end_id], dtype)
 
     def run(batches):

@@ -1,16 +1,19 @@
-"""Token ids of whole texts by a public tokenizer file, fast on repeated words.
+"""Token ids of whole texts by public tokenizer files, fast on repeated words.
 
-The supported tokenizers never join a token across a space that is followed by
-a visible character, so a text is cut there and the ids of each chunk are
-remembered. The ids equal those of the library over the whole text.
+No token joins two words. So a text is cut into words or chunks of them, each
+process remembers the ids of those it has met, and only new ones are encoded.
+The ids equal those of the tokenizer's library over the whole text.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
-import struct
+import unicodedata
+from collections import defaultdict
+from itertools import chain, islice
 
 import numpy as np
 
@@ -18,12 +21,6 @@ import numpy as np
 REMEMBERED_CHUNKS, REMEMBERED_PIECES = 150_000, 150_000
 
 _CUT = re.compile(r" (?=\S)")
-#: Between a letter or digit and a sign such as a full stop; never within white space or special strings.
-_SIGNS = r"!#$%&*,./:;=?@|\n"
-_EDGE = re.compile(rf"(?<=[^\W_])(?=[{_SIGNS}])|(?<=[{_SIGNS}])(?=[^\W_])")
-_WHOLE = re.compile(r"<\||\s\s")
-#: A word of Latin letters that every tokenizer takes as one piece.
-_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -99,38 +96,130 @@ class ChunkEncoder:
         return [b"".join([*map(ids.__getitem__, first), *map(found.__getitem__, p[1:])]) for first, p in zip(firsts, parts)]
 
 
-class TextEncoder(ChunkEncoder):
-    """Ids of whole texts by a tokenizer file, packed as little-endian unsigned integers of ``dtype``."""
+class RankEncoder:
+    """Ids of whole texts by a table of merge ranks, special strings included."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str, special: dict[str, int] | None = None):
+        import tiktoken
+
+        made = lambda name, pattern: tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special or {})
+        self.library, self.pattern, self.special = made("texts", pattern), pattern, special or {}
+        self.single = made("pieces", r"(?s).+")  # takes what it gets as one piece
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.library.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # the library's own splitting gives up on very long white space
+            return np.concatenate([np.empty(0, np.uint32), *self._piecewise(text)])
+
+    def _piecewise(self, text: str):
+        import regex
+
+        split = regex.compile(self.pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+        parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text) if self.special else [text]
+        for part in parts:
+            if part in self.special:
+                yield [self.special[part]]
+            else:
+                yield from (self.single.encode_to_numpy(p, disallowed_special=()) for p in split.findall(part))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed little-endian unsigned 32-bit ids of each text."""
+        return [self.ids(t).astype("<u4").tobytes() for t in texts]
+
+
+#: Characters below this one are told apart here just as by the tokenizer library.
+_LATEST = 0x590
+_LATER = re.compile(f"[^\0-{chr(_LATEST - 1)}]")
+
+
+def _character_class(kinds: str) -> str:
+    """What stands between the brackets of a pattern for the Unicode categories that start with ``kinds``."""
+    return "".join(f"\\u{i:04x}" for i in range(_LATEST) if unicodedata.category(chr(i))[0] in kinds)
+
+
+class TextEncoder:
+    """Ids of whole texts by a tokenizer file, packed as little-endian unsigned integers of ``dtype``.
+
+    Where the tokenizer works word by word (its words end in ``</w>``), a text is cut into words here,
+    and the library gets words that are new to this process, all in one text. Texts that hold letters
+    or strings of special treatment go through the library as a whole, as do all texts of other tokenizers.
+    """
 
     def __init__(self, path: str, dtype: str = "<u4"):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__(lambda chunk: [chunk] if _WHOLE.search(chunk) else _EDGE.split(chunk), self._encode_pieces)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer, self.dtype = Tokenizer.from_file(path), np.dtype(dtype)
-        self.spell = self._speller()
-
-    def _speller(self):
-        """How the tokenizer spells a plain word for its merges, found from a sample; None if in another way."""
-        letters = {b: c for c, b in byte_letters().items()}
-        as_is = lambda word: word.encode().decode("latin-1").translate(letters)
-        lowered = lambda word: as_is(word.strip().lower())
-        sample, normal, split = " Ab\u00c9", self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if split is None:
+        self.library, self.dtype = Tokenizer.from_file(path), np.dtype(dtype)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.split = self._word_pattern(spec)
+        if self.split:
+            self.words = Tokenizer(self.library.model)
+            self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+            ids = spec["model"]["vocab"]
+            self.ends = np.zeros(max(ids.values()) + 1, bool)
+            self.ends[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+            self.letters = {b: c for c, b in byte_letters().items()} | {ord(" "): " "}
+            self._forget()
+
+    def _word_pattern(self, spec: dict) -> re.Pattern | None:
+        """The tokenizer's own pattern for words, if it lowers the text, cuts it into words and spells these in bytes."""
+        steps = [s.get("type") for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        parts = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        if steps != ["NFC", "Replace", "Lowercase"] or [p["type"] for p in parts] != ["Split", "ByteLevel"] or spec["model"].get("end_of_word_suffix") != "</w>":
             return None
-        parts = [part for part, _ in split.pre_tokenize_str(normal.normalize_str(sample) if normal else sample)]
-        return next((spell for spell in (as_is, lowered) if parts == [spell(sample)]), None)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Plain words go straight to the tokenizer's merges, all else through the whole tokenizer."""
-        plain = [self.spell is not None and _WORD.fullmatch(p) is not None for p in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, plain) if not w], add_special_tokens=False))
-        merge, spell, kind = self.tokenizer.model.tokenize, self.spell, self.dtype.char
-        found = []
-        for piece, word in zip(pieces, plain):
-            ids = [t.id for t in merge(spell(piece))] if word else next(others).ids
-            found.append(struct.pack(f"<{len(ids)}{kind}", *ids))
-        return found
+        space = "".join(f"\\u{i:04x}" for i in range(_LATEST) if chr(i).isspace() and not 0x1C <= i <= 0x1F)
+        classes = {r"\p{L}": _character_class("L"), r"\p{N}": _character_class("N"), r"\s": space}
+        pattern = parts[0]["pattern"]["Regex"]
+        for name, members in classes.items():
+            pattern = pattern.replace(name, members)
+        return re.compile(pattern)
+
+    def _forget(self) -> None:
+        self.known = defaultdict()
+        self.known.default_factory = self.known.__len__
+        self.ids, self.bounds = np.empty(0, self.dtype), np.zeros(1, np.int64)
+
+    def _learn(self) -> None:
+        """Encode the words met for the first time, all at once."""
+        new = " ".join(islice(self.known, len(self.bounds) - 1, None))
+        if new:
+            ids = np.array(self.words.encode(new.encode().decode("latin-1").translate(self.letters), add_special_tokens=False).ids)
+            self.bounds = np.append(self.bounds, len(self.ids) + 1 + np.flatnonzero(self.ends[ids]))
+            self.ids = np.append(self.ids, ids.astype(self.dtype))
+
+    def _lowered(self, text: str) -> str | None:
+        """The text as the tokenizer sees it; None if only the library can tell."""
+        # The capital sigma is lowered by its place in the word here, but not there.
+        if self.split is None or "<|" in text or "\u03a3" in text:
+            return None
+        text = unicodedata.normalize("NFC", text).lower()
+        return text if text.isascii() or not _LATER.search(text) else None
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        lowered = list(map(self._lowered, texts))
+        whole = [i for i, t in enumerate(lowered) if t is None]
+        found = dict(zip(whole, self.library.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)))
+        ids = [np.array(found[i].ids, self.dtype).tobytes() if i in found else b"" for i in range(len(texts))]
+        others = [i for i in range(len(texts)) if i not in found]
+        if others:
+            if len(self.known) > REMEMBERED_CHUNKS:
+                self._forget()
+            words = [self.split.findall(lowered[i]) for i in others]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+            self._learn()
+            lengths = self.bounds[codes + 1] - self.bounds[codes]
+            ends = np.cumsum(lengths)
+            at = np.repeat(self.bounds[codes] - ends + lengths, lengths)
+            at += np.arange(len(at))
+            packed, width = self.ids[at].tobytes(), self.dtype.itemsize
+            borders = (np.append(0, ends)[np.append(0, np.cumsum(sizes))] * width).tolist()
+            for i, start, end in zip(others, borders, borders[1:]):
+                ids[i] = packed[start:end]
+        return ids
 
 
 @functools.lru_cache(maxsize=4)

@@ -62,6 +62,25 @@ def test_text_encoder_equals_the_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_knows_every_early_character():
+    path = f"{FOLDER}/word_bpe_49k.json"
+    signs = [chr(i) for i in range(0x600) if not 0xD800 <= i < 0xE000]
+    # Made up: each character alone, between letters and signs, and capitals that grow when lowered.
+    texts = ["".join(signs), *(f"a{c}b .{c}. {c}{c}" for c in signs), "TAKSİ. ALİ/VELİ", "ΟΔΟΣ ΟΔΟΣ. Σ", "e\u0301 x'll '\u2028s", "½1²3"]
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts, text_encoder(path).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_rank_encoder_equals_the_library():
+    library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    encoder = bpe.rank_encoder(f"{FOLDER}/byte_bpe_50k.tiktoken", "<|endoftext|>")
+    texts = [t or "" for t in TEXTS] + random_texts(500)
+    texts.append("x<|endoftext|>" + " " * 600_000 + "y" + "\n" * 600_000)  # made up: too long for the library's pattern
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_of_every_prefix(docs):
     path = f"{FOLDER}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
