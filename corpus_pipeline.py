@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowledger.llm import packing, quality_rules, simhash, suffix_dedup, toxicity
-from rowledger.llm.queries import tokenizer_file
-from rowledger.llm.tokenizer_files import text_encoder
+from rowledger.llm.queries import end_of_text_encoder
 from rowledger.session import fresh_folder
 from rowledger.tables import read_table
 
@@ -48,8 +47,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of training sequences of 2048 tokens, with their ids."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    return packing.pack_texts(docs, lambda: text_encoder(path).encode, keep=["doc_id"])
+    return packing.pack_texts(docs, end_of_text_encoder(), keep=["doc_id"])
 
 
 STAGES = [
