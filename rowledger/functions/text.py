@@ -8,7 +8,8 @@ Generator row formats (the numbered-row sources print exactly these):
 
 The sink renders a row as ``[v1,v2,...]``: values cast to text by Spark, no
 spaces added, nulls written as ``null``, timestamps with at least one digit of
-their fraction. A task attempt that fails ends its trace
+their fraction. Nested values read as Scala prints them: ``WrappedArray(a, b)`` for an
+array, ``[a,b]`` for a struct and ``Map(k -> v)`` for a map. A task attempt that fails ends its trace
 with the marker line ``>>> ABORTED <<<``.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The line a failed task attempt ends its trace with.
 ABORT_MARKER = ">>> ABORTED <<<"
@@ -73,17 +75,28 @@ def continuous_row_text(p: Column, n: Column, start: Column, end: Column) -> Col
     )
 
 
-def _value_text(df: DataFrame, name: str) -> Column:
-    text = df[name].cast("string")
-    if not df.select(df[name]).schema[0].dataType.typeName().startswith("timestamp"):
-        return text
-    return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+def _value_text(value: Column, kind: T.DataType) -> Column:
+    """A value as the sink writes it; a null stays null."""
+    inner = lambda part, own: F.coalesce(_value_text(part, own), F.lit("null"))
+    if isinstance(kind, T.ArrayType):
+        parts = F.transform(value, lambda v: inner(v, kind.elementType))
+        return F.concat(F.lit("WrappedArray("), F.array_join(parts, ", "), F.lit(")"))
+    if isinstance(kind, T.MapType):
+        entry = lambda e: F.concat(inner(e["key"], kind.keyType), F.lit(" -> "), inner(e["value"], kind.valueType))
+        return F.concat(F.lit("Map("), F.array_join(F.transform(F.map_entries(value), entry), ", "), F.lit(")"))
+    if isinstance(kind, T.StructType):
+        fields = F.concat_ws(",", *[inner(value.getField(f.name), f.dataType) for f in kind.fields])
+        return F.when(value.isNotNull(), F.concat(F.lit("["), fields, F.lit("]")))
+    text = value.cast("string")
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
+    return text
 
 
 def render_row_text(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """``[v1,v2,...]`` of the given columns (all by default), nulls as ``null``."""
     names = list(columns) if columns is not None else df.columns
-    parts = [F.coalesce(_value_text(df, name), F.lit("null")) for name in names]
+    parts = [F.coalesce(_value_text(df[name], df.select(df[name]).schema[0].dataType), F.lit("null")) for name in names]
     if not parts:
         return F.lit("[]")
     return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]"))

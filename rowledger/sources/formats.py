@@ -496,36 +496,62 @@ def _decimal_text(value: float | None, single: bool) -> str | None:
     return f"{'-' * sign}{digits[0]}.{rest}E{power + len(digits) - 1}"
 
 
-def _render(batch, rendered: bool = False):
-    """``[v1,v2,...]`` per row of an Arrow batch as the library renders rows, nulls as ``null``.
+def _joined_lists(column, starts, texts, opening: str):
+    """The texts of each list between brackets, null where the list is null."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
-    ``rendered`` says that the one column already holds such lines.
-    """
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pc.fill_null(texts, "null")), ", ")
+    whole = pc.binary_join_element_wise(opening, whole, ")", "")
+    return pc.if_else(column.is_valid(), whole, pa.scalar(None, pa.string()))
+
+
+def _value_texts(column):
+    """Each value of an Arrow column as the library writes it; nulls stay null."""
+    import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    if rendered:
-        return batch.column(0)
-    parts = []
-    for col in batch.columns:
-        try:
-            if pa.types.is_floating(col.type):
-                single = col.type == pa.float32()
-                coded = col.dictionary_encode()  # a column often repeats its values
-                text = pa.array([_decimal_text(v, single) for v in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
-            elif pa.types.is_timestamp(col.type):
-                text = pc.strftime(col, "%Y-%m-%d %H:%M:%S")  # in the session's time zone; the seconds have a fraction
-                fraction = col.type.unit != "s"
-                text = pc.replace_substring_regex(text, r"(\.\d+?)0*$" if fraction else "$", r"\1" if fraction else ".0")
-            else:
-                text = pc.cast(col, pa.string())
-        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-            text = pa.array([None if v is None else str(v) for v in col.to_pylist()], pa.string())
-        parts.append(pc.fill_null(text, "null"))
+    kind = column.type
+    if pa.types.is_list(kind) or pa.types.is_large_list(kind) or pa.types.is_map(kind):
+        offsets = column.offsets.to_numpy()
+        # Null lists may cover values of their own; these are skipped.
+        sizes = np.where(column.is_valid().to_numpy(zero_copy_only=False), np.diff(offsets), 0)
+        starts = np.append(0, np.cumsum(sizes))
+        at = pa.array(np.arange(starts[-1]) + np.repeat(offsets[:-1] - starts[:-1], sizes))
+        if pa.types.is_map(kind):
+            keys, items = (_value_texts(x.take(at)) for x in (column.keys, column.items))
+            return _joined_lists(column, starts, pc.binary_join_element_wise(keys, pc.fill_null(items, "null"), " -> "), "Map(")
+        return _joined_lists(column, starts, _value_texts(column.values.take(at)), "WrappedArray(")
+    if pa.types.is_struct(kind):
+        return pc.if_else(column.is_valid(), _row_texts(column.flatten(), len(column)), pa.scalar(None, pa.string()))
+    try:
+        if pa.types.is_floating(kind):
+            coded = column.dictionary_encode()  # a column often repeats its values
+            return pa.array([_decimal_text(v, kind == pa.float32()) for v in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
+        if pa.types.is_timestamp(kind):
+            text = pc.strftime(column, "%Y-%m-%d %H:%M:%S")  # in the session's time zone; the seconds have a fraction
+            fraction = kind.unit != "s"
+            return pc.replace_substring_regex(text, r"(\.\d+?)0*$" if fraction else "$", r"\1" if fraction else ".0")
+        return pc.cast(column, pa.string())
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.array([None if v is None else str(v) for v in column.to_pylist()], pa.string())
+
+
+def _row_texts(columns, count: int):
+    """``[v1,v2,...]`` for each row of some columns, nulls as ``null``."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    parts = [pc.fill_null(_value_texts(c), "null") for c in columns]
     if not parts:
-        return pa.array(["[]"] * batch.num_rows, pa.string())
-    joined = pc.binary_join_element_wise(*parts, ",")
-    return pc.binary_join_element_wise("[", joined, "]", "")
+        return pa.array(["[]"] * count, pa.string())
+    return pc.binary_join_element_wise("[", pc.binary_join_element_wise(*parts, ","), "]", "")
+
+
+def _render(batch, rendered: bool = False):
+    """Each row of an Arrow batch as the library renders rows. ``rendered`` says that the one column already holds such lines."""
+    return batch.column(0) if rendered else _row_texts(batch.columns, batch.num_rows)
 
 
 def _trace_task(options: dict, epoch_id, iterator, streaming: bool = False) -> TraceReceipt:

@@ -1,6 +1,8 @@
 """The trace sink: lines, receipts, aborts, modes and streams."""
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,3 +196,32 @@ def test_half_written_attempt_is_invisible(spark):
         fh.write(b"PAR1 truncated")
     assert read_trace(spark, path).count() == 4
     assert read_trace(spark, path, committed_only=True).count() == 4
+
+
+def test_nested_values_read_the_same_by_name_and_by_call(spark):
+    """Made-up rows with nulls at every level, in several partitions."""
+    from rowledger.sources.formats import register
+
+    kinds = (
+        "id int, tags array<string>, options array<struct<key: string, value: double>>, counts map<string, array<int>>, "
+        "at struct<seen: timestamp, inner: struct<a: date, b: decimal(9,2)>>, matrix array<array<int>>"
+    )
+    time, day = dt.datetime(2024, 5, 6, 7, 8, 9), dt.date(2024, 1, 2)
+    rows = [
+        (1, ["x", None, "null", "a, b"], [("k", 1e7), None, (None, None)], {"a": [1, None], "b": None}, (time, (day, Decimal("1.50"))), [[1, 2], None, []]),
+        (2, [], [], {}, (None, None), []),
+        (3, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, kinds).repartition(2)
+    called, named = _path(), _path()
+    write_trace(df, called, mode="Append")
+    register(spark)
+    df.write.format("trace").mode("append").option("path", named).save()
+    expected = [
+        "[1,WrappedArray(x, null, null, a, b),WrappedArray([k,1.0E7], null, [null,null]),Map(a -> WrappedArray(1, null), b -> null),"
+        "[2024-05-06 07:08:09.0,[2024-01-02,1.50]],WrappedArray(WrappedArray(1, 2), null, WrappedArray())]",
+        "[2,WrappedArray(),WrappedArray(),Map(),[null,null],WrappedArray()]",
+        "[3,null,null,null,null,null]",
+    ]
+    for path in (called, named):
+        assert sorted(r.row_text for r in read_trace(spark, path, True).collect()) == expected
