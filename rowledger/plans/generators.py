@@ -106,13 +106,13 @@ def microbatch_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     return microbatch_rows(resolved_configs(spark, data_dir))
 
 
-def continuous_rows(resolved: DataFrame, horizon: int = CONTINUOUS_HORIZON) -> DataFrame:
-    """Rows ``start+1 .. min(start+horizon, end)`` of every partition of every valid request."""
+def continuous_rows(resolved: DataFrame, horizon: int = CONTINUOUS_HORIZON, after: int = 0) -> DataFrame:
+    """Rows ``start+after+1 .. min(start+horizon, end)`` of every partition of every valid request."""
     valid = cfg.valid_configs(resolved, "continuous_source")
     rows = expand_numbered_rows(
         valid,
         F.col("partitions"),
-        F.col("start_at"),
+        F.col("start_at") + after,
         F.least(F.col("start_at") + horizon, F.col("end_at")),
         ["config_id", "start_at", "end_at"],
     )
@@ -126,11 +126,6 @@ def continuous_rows(resolved: DataFrame, horizon: int = CONTINUOUS_HORIZON) -> D
     )
 
 
-def continuous_generator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of the paced continuous source for every valid request."""
-    return continuous_rows(resolved_configs(spark, data_dir))
-
-
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 READ_BY_FORMAT_SQL = r"""
