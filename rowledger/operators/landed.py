@@ -98,6 +98,35 @@ def stream_gaps(stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFrame:
     return gap_runs(rows, ["checkpoint", "partition"])
 
 
+def stalled_partitions(stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFrame:
+    """Runs of successive epochs in which a source partition did not advance while its query landed rows.
+
+    A partition advances in an epoch that holds a greater row number than all its earlier ones. Only these
+    epochs are kept and numbered along the query's epochs, so a run is a jump between two numbers, whatever
+    its length. Columns: ``checkpoint``, ``partition``, ``from_epoch``, ``to_epoch``, ``epochs`` (their
+    number), ``last_row`` (null before the first row) and ``recovered``.
+    """
+    reached = generator_rows_by_checkpoint(stream_rows, sink_jobs).groupBy("checkpoint", "partition", "epoch_id").agg(F.max("row").alias("row"))
+    in_order = Window.partitionBy("checkpoint").orderBy("epoch_id")
+    epochs = reached.select("checkpoint", "epoch_id").distinct().withColumn("place", F.row_number().over(in_order))
+    own = Window.partitionBy("checkpoint", "partition").orderBy("epoch_id")
+    before = F.max("row").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    advances = reached.withColumn("_before", before).where("_before is null or row > _before").join(epochs, ["checkpoint", "epoch_id"])
+    until = advances.select(
+        "checkpoint", "partition", (F.coalesce(F.lag("place").over(own), F.lit(0)) + 1).alias("first"), (F.col("place") - 1).alias("last"),
+        F.col("_before").alias("last_row"), F.lit(True).alias("recovered"),
+    )
+    ends = epochs.groupBy("checkpoint").agg(F.max("place").alias("last"))
+    tails = advances.groupBy("checkpoint", "partition").agg(F.max("place").alias("_place"), F.max("row").alias("last_row")).join(ends, "checkpoint")
+    after = tails.select("checkpoint", "partition", (F.col("_place") + 1).alias("first"), "last", "last_row", F.lit(False).alias("recovered"))
+    runs = until.union(after).where("first <= last")
+    starts = epochs.select("checkpoint", F.col("place").alias("first"), F.col("epoch_id").alias("from_epoch"))
+    stops = epochs.select("checkpoint", F.col("place").alias("last"), F.col("epoch_id").alias("to_epoch"))
+    return runs.join(starts, ["checkpoint", "first"]).join(stops, ["checkpoint", "last"]).select(
+        "checkpoint", "partition", "from_epoch", "to_epoch", (F.col("last") - F.col("first") + 1).cast("long").alias("epochs"), "last_row", "recovered"
+    )
+
+
 def replay_consistency(stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFrame:
     """Epochs landed by several runs of one query, and whether every run landed the same rows.
 

@@ -105,6 +105,16 @@ def stream_replay_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.replay_consistency(read_table(spark, data_dir, "stream_rows"), read_table(spark, data_dir, "sink_jobs"))
 
 
+def stalled_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of epochs in which a source partition did not advance while its query went on."""
+    return ld.stalled_partitions(read_table(spark, data_dir, "stream_rows"), read_table(spark, data_dir, "sink_jobs"))
+
+
+def epoch_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch at which each streaming query changed its pace most, and whether it became lastingly slower."""
+    return ck.slowdowns(_logs(spark, data_dir))
+
+
 def placeholder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder rows per streaming run."""
     return ld.placeholder_counts(read_table(spark, data_dir, "stream_rows"))
@@ -350,3 +360,24 @@ SELECT b.checkpoint, b.batch_id, CAST(np AS BIGINT) * nr AS expected_rows,
   - (SELECT count(*) FROM dl WHERE dl.checkpoint = b.checkpoint AND dl.batch_id = b.batch_id) AS repeated
 FROM b
 """
+
+STALLED_PARTITIONS_SQL = _PARSE + """
+, seen AS (SELECT checkpoint, partition, epoch_id, max(row) AS row FROM gen GROUP BY ALL),
+grid AS (
+  SELECT e.checkpoint, p.partition, e.epoch_id, s.row,
+    max(s.row) OVER (PARTITION BY e.checkpoint, p.partition ORDER BY e.epoch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM (SELECT DISTINCT checkpoint, epoch_id FROM seen) e
+  JOIN (SELECT DISTINCT checkpoint, partition FROM seen) p USING (checkpoint)
+  LEFT JOIN seen s ON s.checkpoint = e.checkpoint AND s.partition = p.partition AND s.epoch_id = e.epoch_id
+),
+steps AS (
+  SELECT *, (row IS NOT NULL AND (before IS NULL OR row > before)) AS advances FROM grid
+),
+runs AS (
+  SELECT *, sum(advances::INT) OVER (PARTITION BY checkpoint, partition ORDER BY epoch_id) AS run,
+    sum(advances::INT) OVER (PARTITION BY checkpoint, partition) AS all_runs FROM steps
+)
+SELECT checkpoint, partition, min(epoch_id) AS from_epoch, max(epoch_id) AS to_epoch, count(*) AS epochs,
+  min(before) AS last_row, run < min(all_runs) AS recovered
+FROM runs WHERE NOT advances GROUP BY checkpoint, partition, run
+"""

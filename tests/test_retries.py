@@ -50,3 +50,13 @@ def test_retried_task_counts_once():
     assert sorted(result["receipts"]) == [[0, 0, "committed"], [1, 1, "committed"]]
     assert result["markers"] == [[1, 0]]
     assert result["committed"] == sorted(f"[{i}]" for i in range(20))
+
+
+def test_each_aborted_write_runs_again(spark, data_root):
+    from rowledger.plans import recovery_jobs
+    from tests.compare import assert_same_rows
+
+    data_dir = f"{data_root}/sf0.1"  # the smaller tables hold no aborted write of a valid request
+    again = recovery_jobs.aborted_batch_rerun(spark, data_dir)
+    assert again.select("job_id").distinct().count() == again.select("failed_job_id").distinct().count() > 1
+    assert_same_rows(again, data_dir, recovery_jobs.ABORTED_BATCH_RERUN_SQL)
