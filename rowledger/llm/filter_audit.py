@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shards import kept_table
-from .term_matrix import term_matrix, word_totals
+from .term_matrix import word_totals
 from .text_batches import quoted
 
 
@@ -32,7 +32,7 @@ def with_failures(df: DataFrame, key: str = "doc_id", text: str = "text", keep=(
         F.sha2(whole, 256).alias("__digest"), F.length(whole).alias("__length"),
     )
     signs = {"__capitals": ascii_uppercase, "__signs": "#$%&*|"}
-    totals = kept_table(word_totals(term_matrix(docs, "__text", ["__key", "__digest", "__length", *keep], signs)), "totals")
+    totals = kept_table(word_totals(docs, "__text", ["__key", "__digest", "__length", *keep], signs), "totals")
     first = totals.groupBy("__digest").agg(F.min("__key").alias("__key"), F.lit(True).alias("__first"))
     # Joined by key and text together, a text that many rows share is no hot key.
     found = totals.join(first, ["__key", "__digest"], "left")

@@ -9,7 +9,8 @@ own shard, so only a shard's distinct words are dealt out to get their corpus-wi
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -23,7 +24,7 @@ from .shards import kept_table, one_list, packed, unpacked
 from .text_batches import columns_except, quoted, slices
 
 #: Text bytes of the documents in one shard; a longer text makes a longer shard.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 
 
 def count_words(texts: list[bytes], codes: defaultdict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,42 +99,68 @@ def _numbered(words: DataFrame) -> DataFrame:
     return kept_table(words.repartition("word").mapInArrow(run, "own long, place int, term long"), "dictionary")
 
 
-def term_matrix(df: DataFrame, text: str = "text", keep=None, characters: Mapping[str, str] | None = None) -> DataFrame:
-    """The document-term matrix of all texts, one row for each shard.
+@dataclass
+class Shard:
+    """Word counts of some documents in compressed sparse rows; ``rows`` holds the other columns of the documents."""
 
-    Columns: ``shard``, ``rows`` (the kept input columns of its documents), ``starts``,
-    ``terms`` (both packed 64-bit integers) and ``counts`` (packed 32-bit integers). Entries
-    ``starts[i]`` to ``starts[i + 1]`` belong to document ``i``. Words are runs without ASCII
-    white space, case-sensitive. ``characters`` adds columns to ``rows``: how often any of some ASCII
-    characters occur in each text. Null and empty texts have no entries, repeated rows one set
-    each. An empty table gives no shards.
+    rows: pa.StructArray
+    starts: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+    def row_sums(self) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(self.counts, dtype=np.int64))[self.starts])
+
+
+def map_shards(
+    df: DataFrame, fn: Callable[[Shard], list[pa.Array]], schema: Callable[[T.StructType], T.StructType],
+    text: str = "text", keep=None, characters: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Apply ``fn`` to each shard of the document-term matrix of all texts; it returns the columns of ``schema``.
+
+    Words are runs without ASCII white space, case-sensitive. Null and empty texts have no entries,
+    repeated rows one set each, and an empty table gives no shards. ``rows`` holds the kept input columns
+    and one for each of ``characters``: how often any of some ASCII characters occur in the text.
+    ``schema`` gets the type of ``rows``.
     """
     shards = kept_table(_word_shards(df, text, keep, characters or {}), "terms")
     numbers = _numbered(shards.select("shard", F.posexplode("words").alias("place", "word")))
-    schema = T.StructType([*[f for f in shards.schema if f.name in ("shard", "rows", "starts")], T.StructField("terms", T.BinaryType()), T.StructField("counts", T.BinaryType())])
+    result = schema(shards.schema["rows"].dataType.elementType)
 
     def run(shard: pa.Table, own: pa.Table) -> pa.Table:
         terms = np.empty(own.num_rows, np.int64)
         terms[own["place"].to_numpy()] = own["term"].to_numpy()
-        terms = packed(terms[unpacked(shard["codes"], "<u4")], "<i8")
-        return pa.table([shard["shard"], shard["rows"], shard["starts"], terms, shard["counts"]], names=schema.fieldNames())
+        rows = shard["rows"].combine_chunks().flatten()
+        matrix = Shard(rows, unpacked(shard["starts"], "<i8"), terms[unpacked(shard["codes"], "<u4")], unpacked(shard["counts"], "<u4"))
+        return pa.table(fn(matrix), names=result.fieldNames())
 
-    return shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("own")).applyInArrow(run, schema)
+    return shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("own")).applyInArrow(run, result)
 
 
-def word_totals(matrix: DataFrame) -> DataFrame:
-    """The kept columns of each document, ``n_words`` (its row sum) and ``n_distinct`` (its nonzero counts)."""
-    kept = columns_except(matrix.select(F.inline("rows")), ["n_words", "n_distinct"])
-    fields = [f for f in matrix.schema["rows"].dataType.elementType if f.name in kept]
-    schema = T.StructType([*fields, T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())])
+def term_matrix(df: DataFrame, text: str = "text", keep=None) -> DataFrame:
+    """The document-term matrix, one row for each shard: ``rows``, ``starts``, ``terms`` and ``counts``.
 
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                rows, starts, counts = (pa.chunked_array([batch.column(name).slice(i, 1)]) for name in ("rows", "starts", "counts"))
-                rows, starts = rows.chunk(0).flatten(), unpacked(starts, "<i8")
-                sums = np.append(0, np.cumsum(unpacked(counts, "<u4"), dtype=np.int64))[starts]
-                totals = [pa.array(np.diff(sums)), pa.array(np.diff(starts))]
-                yield pa.RecordBatch.from_arrays([*[rows.field(f.name) for f in fields], *totals], names=schema.fieldNames())
-
-    return matrix.select("rows", "starts", "counts").mapInArrow(run, schema)
+    Entries ``starts[i]`` to ``starts[i + 1]`` belong to document ``i`` of ``rows``. They are packed as
+    64-bit integers, ``counts`` as 32-bit integers. For odd input see :func:`map_shards`.
+    """
+    packed_types = [T.StructField(name, T.BinaryType()) for name in ("starts", "terms", "counts")]
+
+    def run(shard: Shard) -> list[pa.Array]:
+        arrays = packed(shard.starts, "<i8"), packed(shard.terms, "<i8"), packed(shard.counts, "<u4")
+        return [one_list([shard.rows]), *arrays]
+
+    return map_shards(df, run, lambda rows: T.StructType([T.StructField("rows", T.ArrayType(rows)), *packed_types]), text, keep)
+
+
+def word_totals(df: DataFrame, text: str = "text", keep=None, characters: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``n_words`` (the row sums of the document-term matrix) and ``n_distinct`` (its nonzero counts).
+
+    For ``characters`` and odd input see :func:`map_shards`.
+    """
+    added = [T.StructField("n_words", T.LongType()), T.StructField("n_distinct", T.LongType())]
+    kept = [c for c in columns_except(df, ["n_words", "n_distinct"]) if keep is None or c in keep]
+
+    def run(shard: Shard) -> list[pa.Array]:
+        return [*shard.rows.flatten(), pa.array(shard.row_sums()), pa.array(np.diff(shard.starts))]
+
+    return map_shards(df, run, lambda rows: T.StructType([*rows.fields, *added]), text, kept, characters)

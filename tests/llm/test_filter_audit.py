@@ -46,10 +46,10 @@ def test_matrix_numbers_words_once_for_the_corpus(docs, monkeypatch, shard_bytes
 
 
 def test_word_totals(docs):
-    totals = term_matrix.word_totals(term_matrix.term_matrix(docs))
+    totals = term_matrix.word_totals(docs)
     assert totals.columns == ["doc_id", "text", "lang", "n_words", "n_distinct"]
     assert all((r.n_words, r.n_distinct) == (len(words(r.text)), len(set(words(r.text)))) for r in totals.collect())
-    assert term_matrix.word_totals(term_matrix.term_matrix(docs.limit(0))).count() == 0
+    assert term_matrix.word_totals(docs.limit(0)).count() == 0
 
 
 def plain_failures(key, text):
