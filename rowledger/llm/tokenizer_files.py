@@ -19,6 +19,8 @@ import numpy as np
 
 #: Different chunks, and pieces of them, remembered by each Python worker; twice as many at most.
 REMEMBERED_CHUNKS, REMEMBERED_PIECES = 150_000, 150_000
+#: Different words remembered with their ids by each Python worker.
+REMEMBERED_WORDS = 600_000
 
 _CUT = re.compile(r" (?=\S)")
 
@@ -205,7 +207,7 @@ class TextEncoder:
         ids = [np.array(found[i].ids, self.dtype).tobytes() if i in found else b"" for i in range(len(texts))]
         others = [i for i in range(len(texts)) if i not in found]
         if others:
-            if len(self.known) > REMEMBERED_CHUNKS:
+            if len(self.known) > REMEMBERED_WORDS:
                 self._forget()
             words = [self.split.findall(lowered[i]) for i in others]
             sizes = np.fromiter(map(len, words), np.int64, len(words))
