@@ -8,7 +8,9 @@ their marks, and the cells of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +18,12 @@ from pyspark.sql import types as T
 
 from .text_batches import map_texts
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+#: A comment, declaration or tag. Each ends with the page at the latest, so the page is read once, whatever is left open.
+_TOKEN = re.compile(
+    r"<!--(?s:.*?)(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)(>|\Z)"
+)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*))?")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 
@@ -29,6 +35,10 @@ IN_HEAD = set("base basefont bgsound head link meta noframes noscript script sty
 #: Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote article section hr figure form fieldset".split())
 BLOCKS = SPACED | set("html body div nav header footer main aside address li dt dd tr caption figcaption details summary legend center option optgroup textarea".split())
+#: Characters of the widest table cell that others are aligned with, and how often a table's text its padding may be.
+WIDEST, MOST_PADDING = 80, 8
+#: Columns that a cell can span at most, as in browsers.
+MOST_COLUMNS = 1000
 #: Parts of a drawing that are not drawn where they stand.
 UNDRAWN = set("desc metadata defs symbol clippath mask pattern marker".split())
 #: What an opening tag closes if it is still open, up to the nearest of the given ancestors.
@@ -76,8 +86,15 @@ def build_tree(html: str) -> Node:
     """The element tree of a page; stray closing tags are ignored and open ones end with the page."""
     root = Node("html")
     stack, at = [root], 0
+    open_tags: Counter[str] = Counter()  # spares a search for tags that are not open
+
+    def end(depth: int) -> None:
+        open_tags.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
 
     def close(tags: set[str], within: set[str]) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in within:
                 return
@@ -85,33 +102,33 @@ def build_tree(html: str) -> Node:
                 last = depth
                 while last > 1 and stack[last - 1].tag in tags:  # a row with its open cell
                     last -= 1
-                del stack[last:]
+                end(last)
                 return
 
     def write(text: str) -> None:
         text = unescape(text)
         if stack[-1].tag == "head" and text.strip(" \t\r\n\f"):
-            stack.pop()
+            end(len(stack) - 1)
         stack[-1].children.append(text)
 
     while match := _TOKEN.search(html, at):
         if match.start() > at:
             write(html[at : match.start()])
         at = match.end()
-        closing, tag, attributes = match.groups()
-        if not tag:
+        closing, tag, attributes, closed = match.groups()
+        if not closed:  # also a tag that the page leaves open
             continue
         tag = tag.lower()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if open_tags[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    end(depth)
                     break
                 if stack[depth].tag in ("td", "th") and tag not in ("tr", "table", "thead", "tbody", "tfoot"):
                     break  # a tag closed in a cell was opened in it
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
-            stack.pop()
+            end(len(stack) - 1)
         if tag in IMPLIED:
             close(*IMPLIED[tag])
         if tag in _ENDS_PARAGRAPH:
@@ -119,12 +136,13 @@ def build_tree(html: str) -> Node:
         node = Node(tag, attributes)
         stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(html, at)
-            text = html[at : end.start()]
+            last = re.compile(f"</{tag}[^>]*+(?:>|\\Z)|\\Z", re.I).search(html, at)
+            text = html[at : last.start()]
             node.children.append(unescape(text).replace("\r\n", "\n").removeprefix("\n") if tag == "textarea" else text)
-            at = end.end()
+            at = last.end()
         elif tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
+            open_tags[tag] += 1
     if at < len(html):
         write(html[at:])
     return root
@@ -182,11 +200,33 @@ class Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def align(rows: list[list[str]]) -> list[str]:
-    """Cells as lines of columns, two spaces apart."""
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(columns)]
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+def align(rows: list[list[tuple[int, str]]]) -> list[str]:
+    """The lines of a table from the column and text of each cell.
+
+    Columns are two spaces apart. Cells of several lines, or wider than :data:`WIDEST`, are no columns: theirs
+    is a row of cells below each other. A table that would mostly be padding is not aligned.
+    """
+    narrow = [all("\n" not in text and len(text) <= WIDEST for _, text in row) for row in rows]
+    widths: dict[int, int] = {}
+    for row, aligned in zip(rows, narrow):
+        for column, text in row if aligned else ():
+            widths[column] = max(widths.get(column, 0), len(text))
+    columns = sorted(widths)
+    places = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
+    last = [places[row[-1][0]] for row, aligned in zip(rows, narrow) if aligned and row]
+    padded = sum(last) <= MOST_PADDING * sum(len(text) + 2 for row in rows for _, text in row)
+    lines = []
+    for row, aligned in zip(rows, narrow):
+        if not aligned:
+            lines += [line for _, text in row if text for line in text.split("\n")]
+            continue
+        parts, end = [], 0
+        for column, text in row:
+            space = places[column] - end if padded else 2 * bool(parts)
+            parts += [" " * space, text]
+            end += space + len(text)
+        lines.append("".join(parts).rstrip())
+    return lines
 
 
 def shown_options(select: Node) -> list[str | Node]:
@@ -237,7 +277,8 @@ def render(root: Node) -> str:
     """Text of all visible elements below ``root``. Works without recursion, so depth is no limit."""
     page = Page()
     pages: list[Page] = []  # of the tables and cells around
-    tables: list[list[list[str]]] = []
+    tables: list[list[list[tuple[int, str]]]] = []
+    ends: list[int] = []  # columns taken in the last row of each table
     lists: list[int | None] = []  # next number of the lists around, none for bullets
     plain = 0
     todo: list[tuple[object, bool]] = [(root, False)]
@@ -250,15 +291,16 @@ def render(root: Node) -> str:
         if leaving:
             if tag in ("td", "th") and tables and pages:
                 span = item.attribute("colspan") or ""
-                cell = " ".join(page.text().split())
-                page = pages.pop()
+                cell, page = page.text(), pages.pop()
                 if not tables[-1]:
                     tables[-1].append([])
-                tables[-1][-1] += [cell, *[""] * (min(int(span), 100) - 1 if span.isdecimal() else 0)]
+                tables[-1][-1].append((ends[-1], cell))
+                ends[-1] += max(1, min(int(span[:5]), MOST_COLUMNS)) if span.isdecimal() else 1
             elif tag == "table":
-                for line in align([r for r in tables.pop() if any(r)]):
+                for line in align([r for r in tables.pop() if any(text for _, text in r)]):
                     page.new_block(1)
                     page._put(line)
+                ends.pop()
             elif tag in ("ul", "ol"):
                 lists.pop()
             elif tag in ("pre", "textarea"):
@@ -280,8 +322,10 @@ def render(root: Node) -> str:
             page.new_block(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)
         if tag == "table":
             tables.append([])
+            ends.append(0)
         elif tag == "tr" and tables:
             tables[-1].append([])
+            ends[-1] = 0
         elif tag in ("td", "th") and tables:
             pages.append(page)
             page = Page()

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -275,3 +276,28 @@ def test_text_of_controls_and_drawings(html, text):
 def test_digest_of_ids(spark):
     row = spark.range(1).select(bpe.digest_of_ids(F.array(F.lit(1), F.lit(20))).alias("x")).first()
     assert row.x == hashlib.sha256(b"1,20").hexdigest()
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p class=it's>Hello", "Hello"),
+    ("<p title='a > b'>x</p><a href=x?a=1&b='2>y</a>", "x\n\ny"),
+    ("<table><tr><td><p>One</p><p>Two</p><ul><li>a<li>b</ul><td>side</table>", "One\n\nTwo\n\n- a\n- b\nside"),
+    ("<table><tr><td colspan=300>wide<td>x<tr><td>a<td>b</table>", "wide     x\na     b"),
+])
+def test_attributes_and_cells(html, text):
+    assert html_text.visible_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a x='", "<!", "</script ", "<b>", "<b></i>", "<div><b>", '<a x="', "<table><td>"])
+def test_long_pages_take_time_in_proportion(part):
+    """Made up: a megabyte of tags that nothing closes."""
+    start = time.process_time()
+    html_text.visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 8
+
+
+def test_one_wide_cell_does_not_widen_the_others():
+    page = "<table><tr><td>" + "long " * 40_000 + "<td>x" + "<tr><td>a<td>b" * 2000 + "</table>"
+    assert len(html_text.visible_text(page)) < 2 * len(page)
+    far = "<table><tr>" + f"<td>{'w' * 80}" * 900 + "<tr><td colspan=899><td>x" * 2000 + "</table>"
+    assert len(html_text.visible_text(far)) < 10 * len(far)
