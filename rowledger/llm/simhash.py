@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import connected_components
+from .shards import kept_table
 from .text_batches import map_texts, quoted
 
 TILE = 1024
@@ -140,7 +141,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     are left out of the smallest key; it is null only where all are. Repeated
     rows come back as often as they go in. An empty table gives no rows.
     """
-    prints = with_fingerprints(df, text, words, keep=[key]).select(quoted(key).alias("key"), "simhash")
+    prints = kept_table(with_fingerprints(df, text, words, keep=[key]).select(quoted(key).alias("key"), "simhash"), "simhash")
     groups = prints.groupBy("simhash").agg(F.min("key").alias("least")).checkpoint()
     roots = connected_components(link_fingerprints(groups, radius)).withColumnRenamed("node", "simhash")
     joined = groups.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))

@@ -282,8 +282,9 @@ def _stretches(doc, low, high, settled, open_) -> pa.RecordBatch:
 
 
 def _gathered(stretches: DataFrame) -> DataFrame:
-    """One row per text: its stretches, no more than it has bytes."""
-    return stretches.groupBy(F.col("doc").alias("__doc")).agg(F.collect_list("low").alias("__low"), F.collect_list("high").alias("__high"))
+    """One row per text: its stretches, each once however many rows hold the text, and no more than it has bytes."""
+    found = stretches.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set(F.struct("low", "high")).alias("__own"))
+    return found.select("__doc", F.col("__own.low").alias("__low"), F.col("__own.high").alias("__high"))
 
 
 def _whole_strings(joined: DataFrame, length: int, buckets: Buckets) -> DataFrame:

@@ -163,6 +163,14 @@ def test_long_repeats_are_cut(spark):
     assert sorted((bytes(r.kept_text), sum(s.end - s.start for s in r.removed)) for r in rows) == sorted(expected)
 
 
+def test_many_equal_rows_are_cut_in_proportion(spark):
+    text = "\n".join(f"Line {i} of a text that stands in the table 400 times." for i in range(800))
+    rows = spark.createDataFrame([(1, text)] * 400, "doc_id long, text string").repartition(4)
+    start = time.perf_counter()
+    assert suffix_dedup.remove_repeats(rows).agg(F.sum(F.length("kept_text"))).first()[0] == 0
+    assert time.perf_counter() - start < 60
+
+
 def test_buckets_split_equal_leading_bytes():
     buckets = suffix_dedup.Buckets(4, [(5, 1), (5, 9), (8, 0)])
     first, second = np.array([1, 5, 5, 5, 7, 8, 9]), np.array([0, 0, 1, 9, 3, 0, 0])
