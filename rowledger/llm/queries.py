@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 from ..tables import read_table
-from . import bpe, filter_audit, fingerprints, html_text, packing, quality_rules, simhash, suffix_dedup, token_alignment, token_counts, token_files, toxicity
+from . import bpe, filter_audit, html_text, packing, quality_rules, simhash, suffix_dedup, token_alignment, token_counts, token_files, toxicity
 from .tokenizer_files import text_encoder
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -57,14 +57,6 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", total.alias("n_tokens"), (total > 1024).alias("over_limit"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document, and how like it is to an edited version and to the next document."""
-    return fingerprints.compare_with_next(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
-    )
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"])

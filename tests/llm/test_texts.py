@@ -116,23 +116,35 @@ def test_packing_keeps_every_token_once(docs, size):
     assert found == expected
 
 
-def test_fingerprints_follow_the_next_document(spark, docs):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_next(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
-    order = sorted(rows)
-    texts = {k: next(t or "" for d, t, _ in ROWS if d == k) for k in order}
-    for key, after in zip(order, order[1:] + order[:1]):
-        half = len(texts[key]) // 2
-        assert rows[key].edited_text == texts[key][: len(texts[key]) - half] + texts[after][:half]
-        assert 0 <= rows[key].near_edited <= 1
-    assert rows[12].fingerprint == rows[13].fingerprint and rows[12].near_next == 1
-    assert fingerprints.compare_with_next(docs.limit(0)).count() == 0
-
-
-def test_differing_paragraphs_are_recovered():
-    old, new = [f"line {i}\n" * 2 for i in range(300)], [f"line {i}\n" * 2 for i in range(40, 320)]
-    a, b = (fingerprints.paragraph_digests("".join(x)) for x in (old, new))
-    (gone, come), = fingerprints.differing_digests([a], [b])
-    assert set(gone.tolist()) == set(a.tolist()) - set(b.tolist()) and set(come.tolist()) == set(b.tolist()) - set(a.tolist())
+def test_fingerprints_alone_tell_how_like_texts_are(docs):
+    """Against the shares of common paragraphs, counted from the texts."""
+    rng = random.Random(8)
+    lines = [f"Line {i} says {rng.random()}" for i in range(900)]
+    texts = ["\n".join(lines[a:b]) for a, b in [(0, 0), (0, 1), (0, 900), (5, 900), (0, 20), (890, 900), (300, 600)]] + ["same\n" * 50, "same\n" * 70]
+    own = [Counter(t.split("\n")) - Counter([""]) for t in texts]
+    strings = fingerprints.fingerprints(list(map(fingerprints.paragraph_digests, texts)))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(len(texts))]
+    found = fingerprints.likeness([strings[i] for i, _ in pairs], [strings[j] for _, j in pairs])
+    for (i, j), near in zip(pairs, found.tolist()):
+        total = own[i].total() + own[j].total()
+        assert near == pytest.approx(2 * (own[i] & own[j]).total() / total if total else 1)
+
+
+def test_fingerprints_of_odd_texts(docs):
+    made = fingerprints.with_fingerprints(docs, {"print": "text", "IDS": "text"}, {"near": ("print", "IDS")}).collect()
+    assert len(made) == len(ROWS) and all(r.near == 1 for r in made)
+    prints = {}
+    for r in made:
+        assert prints.setdefault(r.text or "", r.print) == r.print
+    assert fingerprints.with_fingerprints(docs.limit(0), {"print": "text"}).count() == 0
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh ", "漢字仮名交文章例"])
+def test_half_of_a_text_without_breaks_is_known_again(letters):
+    rng = random.Random(2)
+    text, other = ("".join(rng.choices(letters, k=6000)) for _ in range(2))
+    old, new = fingerprints.fingerprints(list(map(fingerprints.paragraph_digests, [text, text[:3000] + other[:3000]])))
+    assert 0.3 < fingerprints.likeness([old], [new])[0] < 0.7
 
 
 def without_repeats(texts, length):
