@@ -24,6 +24,10 @@ from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, byte_
 
 _CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 _SPACE = regex.compile(r"\p{White_Space}+")
+#: Chunks with special strings, contractions, or white space next to each other or at the end.
+_ODD = regex.compile(r"<\||'(?:s|t|re|ve|m|ll|d)|\p{White_Space}(?:\p{White_Space}|\Z)")
+#: Bytes of the longest pieces that are counted side by side, and how many of them at once.
+WIDEST_TOGETHER, COUNTED_TOGETHER = 48, 1 << 15
 
 
 class PrefixCounter:
@@ -46,7 +50,25 @@ class PrefixCounter:
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
         self.later = Recent(lambda chunk: self._chunk(" " + chunk, 2), REMEMBERED_CHUNKS)
         self.pieces = Recent(self._piece_counts, REMEMBERED_PIECES)
-        self.follows = Recent(lambda pair: self._stay_apart(*pair) if pair[0] else self._is_whole(pair[1]), REMEMBERED_PIECES)
+        self.follows = Recent(self._follows, REMEMBERED_PIECES)
+        #: The same for a pair of numbers of ``tokens``, packed into one.
+        self.tokens = [b"", *self.ranks]
+        self.follows_packed = Recent(lambda pair: self._follows((self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF])), 3 * REMEMBERED_PIECES)
+        self._spell_tree()
+
+    def _spell_tree(self) -> None:
+        """A tree over the bytes of all tokens: the node after each node and byte, and the token that ends there."""
+        nodes = {b"": 0}
+        for token in self.ranks:
+            for i in range(1, len(token) + 1):
+                nodes.setdefault(token[:i], len(nodes))
+        steps = sorted((nodes[part[:-1]] * 256 + part[-1], node) for part, node in nodes.items() if part)
+        self.steps, self.nodes = (np.array([*x, end]) for x, end in zip(zip(*steps), (1 << 62, 0)))
+        self.ends = np.zeros(len(nodes), np.int64)
+        self.ends[[nodes[t] for t in self.ranks]] = np.arange(1, len(self.tokens))
+
+    def _follows(self, pair: tuple[bytes, bytes]) -> bool:
+        return self._stay_apart(*pair) if pair[0] else self._is_whole(pair[1])
 
     def _is_whole(self, token: bytes) -> bool:
         """Whether BPE over the token's own bytes gives the token."""
@@ -90,6 +112,74 @@ class PrefixCounter:
             last.append(token)
         return counts
 
+    def _counts_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens after each character of many short pieces, one piece after the other, and the characters of each."""
+        width, sizes = max(map(len, pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        letters = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+        row, start = np.nonzero(np.arange(width) < sizes[:, None])
+        node, found = np.zeros(len(row), np.int64), []
+        for end in range(1, min(width, self.longest) + 1):  # all tokens that start at each place
+            inside = start + end <= sizes[row]
+            row, start, node = row[inside], start[inside], node[inside]
+            step = node * 256 + letters[row, start + end - 1]
+            at = np.searchsorted(self.steps, step)
+            known = self.steps[at] == step
+            row, start, node = row[known], start[known], self.nodes[at[known]]
+            token = self.ends[node]
+            hit = token > 0
+            found.append((start[hit] + end, start[hit], row[hit], token[hit]))
+        ends, starts, rows, tokens = map(np.concatenate, zip(*found))
+        order = np.argsort(ends, kind="stable")
+        borders = np.searchsorted(ends[order], np.arange(1, width + 2)).tolist()
+        counts, last = (np.zeros((len(pieces), width + 1), np.int64) for _ in range(2))
+        for end, (low, high) in enumerate(zip(borders, borders[1:]), 1):
+            own = order[low:high]
+            row, start, token = rows[own], starts[own], tokens[own]
+            pairs, place = np.unique(last[row, start] << 32 | token, return_inverse=True)
+            fits = np.fromiter(map(self.follows_packed.__getitem__, pairs.tolist()), bool, len(pairs))[place]
+            row, start = row[fits], start[fits]
+            last[row, end], counts[row, end] = token[fits], counts[row, start] + 1
+        # Between the bytes of a character there is no prefix to count.
+        whole = np.arange(1, width + 1) <= sizes[:, None]
+        whole[:, :-1] &= (letters[:, 1:] & 0xC0) != 0x80
+        return counts[:, 1:][whole], whole.sum(1)
+
+    def tables(self, texts: list[str]) -> list[np.ndarray]:
+        """The :meth:`table` of each text, faster: what is new in the texts is counted side by side."""
+        parts = list(map(chunks, texts))
+        self._learn(set().union(*(p[1:] for p in parts)))
+        return list(map(self._table, parts))
+
+    def _learn(self, new: set[str]) -> None:
+        """Count the chunks that are new; odd ones are left for :meth:`table` to count one by one."""
+        new -= self.later.recall(new).keys()
+        new = [c for c in new if not _ODD.search(c)]
+        found = [self.split.findall(" " + c) for c in new]
+        places = {p: i for i, p in enumerate(sorted({p for own in found for p in own if len(p.encode()) <= WIDEST_TOGETHER}, key=len))}
+        pieces = list(places)
+        blocks = [self._counts_together([p.encode() for p in pieces[i : i + COUNTED_TOGETHER]]) for i in range(0, len(pieces), COUNTED_TOGETHER)]
+        kept = [(c, own) for c, own in zip(new, found) if all(p in places for p in own)]
+        if not kept:
+            return
+        counts, sizes = map(np.concatenate, zip(*blocks))
+        starts = np.cumsum(sizes) - sizes
+        number = np.fromiter((len(own) for _, own in kept), np.int64, len(kept))
+        own = np.fromiter((places[p] for _, parts in kept for p in parts), np.int64, number.sum())
+        ends = np.cumsum(sizes[own])
+        values = counts[np.repeat(starts[own] - ends + sizes[own], sizes[own]) + np.arange(ends[-1])]
+        totals = np.cumsum(values[ends - 1])  # tokens of all pieces up to each
+        first = np.cumsum(number) - number
+        before = totals - values[ends - 1] - np.repeat(totals[first] - values[ends[first] - 1], number)
+        values = (values + np.repeat(before, sizes[own])).astype("<i4")
+        # The count after the space in front is known; in its place comes that after a further space at the end.
+        lasts = ends[np.cumsum(number) - 1]
+        begins = np.append(0, lasts[:-1])
+        spaced = values[lasts - 1] + 1
+        values = np.append(values[1:], 0)
+        values[lasts - 1] = spaced
+        data = values.astype("<i4").tobytes()
+        self.later.remember({c: data[4 * i : 4 * j] for (c, _), i, j in zip(kept, begins.tolist(), lasts.tolist())})
+
     def _piece_counts(self, piece: str) -> list[int]:
         """Tokens of each prefix of one match of the split pattern, from one character on."""
         if _CONTRACTION.fullmatch(piece):  # cut short, it is a quote sign and a word
@@ -131,7 +221,10 @@ class PrefixCounter:
 
     def table(self, text: str) -> np.ndarray:
         """Tokens of ``text[:i]`` for every i from 0 to its length."""
-        start, *rest = chunks(text)
+        return self._table(chunks(text))
+
+    def _table(self, text: list[str]) -> np.ndarray:
+        start, *rest = text
         parts = [self._chunk(start, 0), *map(self.later.__getitem__, rest)]
         counts = np.frombuffer(b"".join(parts), "<i4")
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
@@ -154,8 +247,7 @@ def prefix_token_counts(df: DataFrame, tokenizer: str, text: str = "text", count
     added = T.StructType([T.StructField(counts, T.ArrayType(T.IntegerType()), False)])
 
     def run(texts):
-        table = prefix_counter(tokenizer).table
-        return [int_lists([table(t).tobytes() for t in texts])]
+        return [int_lists([table.tobytes() for table in prefix_counter(tokenizer).tables(texts)])]
 
     return map_texts(df, text, added, run, keep)
 

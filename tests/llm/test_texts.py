@@ -89,6 +89,9 @@ def test_token_counts_of_every_prefix(docs):
     counter = token_counts.prefix_counter(path)
     for text in random_texts(300) + [t for t in TEXTS if t and len(t) < 100]:
         assert counter.table(text).tolist() == exact(text)
+    texts = [" ".join(random_texts(20)) for _ in range(40)] + ["the unbelievable words, y'all're thr33 A" + "b" * 60]
+    for text, table in zip(texts, token_counts.PrefixCounter(path).tables(texts), strict=True):
+        assert table.tolist() == exact(text)
     counted = token_counts.prefix_token_counts(docs.where("doc_id = 12"), path)
     row = counted.select("text", "prefix_tokens", token_counts.characters_within(F.col("prefix_tokens"), 5).alias("fits")).first()
     assert row.fits == max(i for i, n in enumerate(exact(row.text)) if n <= 5)
