@@ -20,12 +20,14 @@ from pyspark.sql import types as T
 
 from .bpe import SPLIT_PATTERN, merge_piece
 from .text_batches import int_lists, map_texts
-from .tokenizer_files import REMEMBERED_CHUNKS, REMEMBERED_PIECES, Recent, byte_letters, chunks
+from .tokenizer_files import REMEMBERED_PIECES, Recent, byte_letters, chunks
 
 _CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 _SPACE = regex.compile(r"\p{White_Space}+")
 #: Chunks with special strings, contractions, or white space next to each other or at the end.
 _ODD = regex.compile(r"<\||'(?:s|t|re|ve|m|ll|d)|\p{White_Space}(?:\p{White_Space}|\Z)")
+#: Chunks remembered with the counts of their prefixes, and pairs of tokens that were tried next to each other.
+REMEMBERED_COUNTS, REMEMBERED_PAIRS = 500_000, 600_000
 #: Bytes of the longest pieces that are counted side by side, and how many of them at once.
 WIDEST_TOGETHER, COUNTED_TOGETHER = 48, 1 << 15
 
@@ -48,12 +50,12 @@ class PrefixCounter:
         self.longest = max(map(len, self.ranks))
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-        self.later = Recent(lambda chunk: self._chunk(" " + chunk, 2), REMEMBERED_CHUNKS)
+        self.later = Recent(lambda chunk: self._chunk(" " + chunk, 2), REMEMBERED_COUNTS)
         self.pieces = Recent(self._piece_counts, REMEMBERED_PIECES)
         self.follows = Recent(self._follows, REMEMBERED_PIECES)
         #: The same for a pair of numbers of ``tokens``, packed into one.
         self.tokens = [b"", *self.ranks]
-        self.follows_packed = Recent(lambda pair: self._follows((self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF])), 3 * REMEMBERED_PIECES)
+        self.follows_packed = Recent(lambda pair: self._follows((self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF])), REMEMBERED_PAIRS)
         self._spell_tree()
 
     def _spell_tree(self) -> None:
