@@ -20,19 +20,19 @@ TOXIC = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Null and empty texts stay, repeated rows are judged alike."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where(F.col("score") < TOXIC).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep. Null and empty texts have too few words and go; repeated rows are judged alike."""
     rules = quality_rules.fit_quality_rules(docs, read_table(spark, data_dir, "labels"))
     return quality_rules.judge_quality(docs, rules).where("kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id. Of repeated rows, one stays; texts without words are one group."""
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     groups = simhash.near_duplicates(keyed.withColumn("__place", F.struct("doc_id", "__row")), key="__place")
     chosen = groups.where("__place = component_id").select("__place.__row").distinct()
@@ -40,13 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur in several places, cut between characters."""
+    """Documents without the passages that occur in several places, cut between characters. A null text becomes empty."""
     left = suffix_dedup.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept_text").cast("string"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of training sequences of 2048 tokens, with their ids."""
+    """Pieces of training sequences of 2048 tokens, with their ids. A null or empty text is its end token; repeated rows are packed each."""
     return packing.pack_texts(docs, end_of_text_encoder(), keep=["doc_id"])
 
 
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``."""
+    """All stages over ``documents``. An empty table gives no rows."""
     docs = read_table(spark, data_dir, "documents")
     folder = fresh_folder(spark, "corpus")
     for place, (_, stage) in enumerate(STAGES):
