@@ -22,10 +22,11 @@ def run_lineage(sink_jobs: DataFrame, max_rounds: int | None = None) -> DataFram
 
     Pointer doubling: each round replaces a run's current ancestor by that
     ancestor's ancestor and adds the step counts, so chains of any length
-    resolve in about log2(runs) rounds of distributed joins. A run whose chain
+    resolve in log2(longest chain) rounds of distributed joins; they end when no
+    ancestor changes. A run whose chain
     never reaches a run without a known predecessor lies on or leads into a
     cycle; its root and depth are null. Lineage is cut with ``checkpoint()``
-    every few rounds.
+    every round.
     """
     from rowledger.session import scratch_root
 
@@ -46,17 +47,19 @@ def run_lineage(sink_jobs: DataFrame, max_rounds: int | None = None) -> DataFram
     if rounds is None:
         n = jobs.count()
         rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    for i in range(rounds):
+    for _ in range(rounds):
         step = state.select(
             F.col("job_id").alias("s_job"), F.col("anc").alias("s_anc"), F.col("depth").alias("s_depth")
         )
-        state = state.join(step, state["anc"] == step["s_job"], "left").select(
+        moved = state.join(step, state["anc"] == step["s_job"], "left").select(
             "job_id",
             F.coalesce("s_anc", "anc").alias("anc"),
             (F.col("depth") + F.coalesce("s_depth", F.lit(0))).alias("depth"),
-        )
-        if i % 4 == 3:
-            state = state.checkpoint(eager=True)
+            (F.col("s_anc") != F.col("anc")).alias("moved"),
+        ).checkpoint()
+        state = moved.drop("moved")
+        if moved.where("moved").isEmpty():
+            break
     roots = edges.where(F.col("parent").isNull()).select(F.col("job_id").alias("root"))
     out = state.join(roots, state["anc"] == roots["root"], "left")
     return out.select(

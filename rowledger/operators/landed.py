@@ -14,6 +14,8 @@ from pyspark.sql import Window
 
 from rowledger.functions.integers import idiv
 from rowledger.functions.text import PLACEHOLDERS, microbatch_row_text, parse_generator_text
+from rowledger.session import scratch_root
+from rowledger.sources.sequence import expand_numbered_rows
 
 # Row numbers per bucket when looking for gaps: bounds the rows one window
 # partition sorts, so one huge source partition is split over many tasks.
@@ -192,21 +194,14 @@ def promised_batches(offset_lines: DataFrame, committed_batches: DataFrame, size
     )
 
 
-def repaired_rows(batches: DataFrame, stream_rows: DataFrame, sink_jobs: DataFrame, block: int = 1 << 16) -> DataFrame:
+def repaired_rows(batches: DataFrame, stream_rows: DataFrame, sink_jobs: DataFrame) -> DataFrame:
     """Every row that ``batches`` (see :func:`promised_batches`) promise, once; ``restored`` if it had not landed.
 
-    Ranges are unfolded ``block`` rows at a time, so a long one never becomes one
-    large array. Landed rows outside the promised ranges are not returned.
+    Ranges are unfolded in blocks spread over the cluster. Landed rows outside the promised ranges are not returned.
     """
-    starts = F.explode(F.sequence(F.col("lo") + 1, F.col("hi"), F.lit(block).cast("bigint")))
-    promised = (
-        batches.select("*", F.explode(F.sequence(F.lit(1), F.col("P").cast("int"))).alias("partition"))
-        .select("*", starts.alias("first"))
-        .select("*", F.explode(F.sequence("first", F.least(F.col("first") + block - 1, "hi"))).alias("row"))
-        .select(
-            "checkpoint", "batch_id", "partition", "row",
-            microbatch_row_text(F.col("partition"), F.col("row"), F.col("lo"), F.col("hi")).alias("string_value"),
-        )
+    text = microbatch_row_text(F.col("partition"), F.col("row"), F.col("range_lo"), F.col("range_hi"))
+    promised = expand_numbered_rows(batches, F.col("P"), F.col("lo"), F.col("hi"), ["checkpoint", "batch_id"]).select(
+        "checkpoint", "batch_id", "partition", "row", text.alias("string_value")
     )
     runs = sink_jobs.where(F.col("checkpoint").isNotNull()).select("job_id", "checkpoint").distinct()
     landed = (
@@ -230,12 +225,17 @@ def exactly_once_audit(
     landed is taken from the landed rows that fall inside the promised range,
     and the missing and extra counts follow from it.
     """
-    batches = promised_batches(offset_lines, committed_batches, sizes)
-    landed = generator_rows_by_checkpoint(stream_rows, sink_jobs).select(
-        "checkpoint", F.col("epoch_id").alias("batch_id"), "partition", "row"
+    scratch_root(stream_rows.sparkSession)  # checkpoint() needs the session's shared folder
+    batches = promised_batches(offset_lines, committed_batches, sizes).checkpoint()  # one row per batch, read twice below
+    ranges = batches.select("checkpoint", F.col("batch_id").alias("epoch_id"), "P", "lo", "hi")
+    runs = sink_jobs.where(F.col("checkpoint").isNotNull()).select("job_id", "checkpoint")
+    audited = stream_rows.join(runs, "job_id").join(ranges, ["checkpoint", "epoch_id"])
+    j = (
+        parse_rows(audited)
+        .where(F.col("source").isin("microbatch", "continuous"))
+        .groupBy("checkpoint", F.col("epoch_id").alias("batch_id"), "P", "lo", "hi", "partition", "row")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    per_pair = landed.groupBy("checkpoint", "batch_id", "partition", "row").agg(F.count(F.lit(1)).alias("copies"))
-    j = per_pair.join(batches.select("checkpoint", "batch_id", "P", "lo", "hi"), ["checkpoint", "batch_id"])
     inside = (F.col("partition") >= 1) & (F.col("partition") <= F.col("P")) & (F.col("row") > F.col("lo")) & (
         F.col("row") <= F.col("hi")
     )

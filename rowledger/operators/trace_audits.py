@@ -118,14 +118,16 @@ def _attempts(trace: DataFrame) -> DataFrame:
 def orphan_trace_attempts(trace: DataFrame, receipts: DataFrame) -> DataFrame:
     """Task attempts that wrote lines but left no receipt of any status."""
     tokens = receipts.where(F.col("task_token").isNotNull()).select("job_id", "task_token").distinct()
-    return _attempts(trace).join(tokens, ["job_id", "task_token"], "left_anti").select(
-        *ATTEMPT_KEY, "rows", "ended_aborted"
-    )
+    # Few attempts lack a receipt, so the others leave before lines are compared.
+    lines = trace.where(F.col("task_token").isNotNull()).join(tokens, ["job_id", "task_token"], "left_anti")
+    return _attempts(lines).select(*ATTEMPT_KEY, "rows", "ended_aborted")
 
 
 def aborted_attempts(trace: DataFrame, receipts: DataFrame) -> DataFrame:
     """Attempts that ended with the abort marker, how far they got, and whether the partition recovered."""
-    aborted = _attempts(trace).where("ended_aborted")
+    # Markers are few and found by a filter at the scan; only their attempts' lines are compared.
+    marked = trace.where(F.col("task_token").isNotNull() & _is_marker()).select("job_id", "task_token").distinct()
+    aborted = _attempts(trace.join(marked, ["job_id", "task_token"], "left_semi")).where("ended_aborted")
     winners = (
         committed_receipts(receipts)
         .where(F.col("task_token").isNotNull())
@@ -168,18 +170,26 @@ def replayed_rows_across_runs(trace: DataFrame, receipts: DataFrame, sink_jobs:
 
 
 def retry_statistics(trace: DataFrame) -> DataFrame:
-    """Per job, from the trace alone: tasks, attempts, retried tasks, highest attempt, failures."""
-    per_task = trace.groupBy("job_id", "epoch_id", "partition_id").agg(
-        F.countDistinct("task_token").alias("tokens")
+    """Per job, from the trace alone: tasks, attempts, retried tasks, highest attempt, failures.
+
+    Lines are reduced to one row per task attempt once; tasks and jobs are counted from those rows.
+    """
+    attempts = trace.groupBy("job_id", "epoch_id", "partition_id", "task_token").agg(
+        F.max("attempt_number").alias("attempt_number"), F.max(_is_marker()).alias("failed")
     )
+    per_task = attempts.groupBy("job_id", "epoch_id", "partition_id").agg(F.count("task_token").alias("tokens"))
     tasks = per_task.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.count(F.when(F.col("tokens") > 1, 1)).alias("retried_tasks"),
     )
-    per_job = trace.groupBy("job_id").agg(
-        F.countDistinct("task_token").alias("attempts"),
+    # A token counts once in its job, even if several tasks carry it.
+    per_token = attempts.groupBy("job_id", "task_token").agg(
+        F.max("attempt_number").alias("attempt_number"), F.max("failed").alias("failed")
+    )
+    per_job = per_token.groupBy("job_id").agg(
+        F.count("task_token").alias("attempts"),
         F.max("attempt_number").alias("max_attempt"),
-        F.countDistinct(F.when(_is_marker(), F.col("task_token"))).alias("failed_attempts"),
+        F.count(F.when(F.col("failed"), F.col("task_token"))).alias("failed_attempts"),
     )
     return tasks.join(per_job, "job_id").select(
         "job_id", "tasks", "attempts", "retried_tasks", "max_attempt", "failed_attempts"

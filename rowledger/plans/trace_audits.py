@@ -118,9 +118,13 @@ def receipts_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def export_committed_trace(rows: DataFrame, out: str) -> None:
-    """Write committed lines to ``out`` partitioned by job, replacing only the jobs written."""
+    """Write committed lines to ``out`` partitioned by job, replacing only the jobs written.
+
+    Lines are gathered by job first, so a small job is one file and a large one a few of even size.
+    """
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "job_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("job_id")
         .parquet(out)

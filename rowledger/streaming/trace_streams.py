@@ -17,6 +17,9 @@ from rowledger.session import fresh_folder
 from rowledger.tables import SCHEMAS, latest_version, read_table, stream_path, version_folder
 
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a file stream with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -75,20 +78,28 @@ def trace_write_sessions(spark: SparkSession, data_dir: str, gap_seconds: int =
     """Per job, sessions of trace writing separated by pauses longer than the gap.
 
     A line at most ``gap_seconds`` after the previous line of its job continues
-    the session; the session ends ``gap_seconds`` after its last line.
+    the session; the session ends ``gap_seconds`` after its last line. Every input
+    task merges the sessions of its own lines first, so a job with a large share
+    of the lines sends few rows to the task that keeps its sessions.
     """
     out = fresh_folder(spark, "sessions")
     lines = table_stream(spark, data_dir, "trace_rows").where(F.col("written_at").isNotNull())
     sessions = lines.groupBy("job_id", F.session_window("written_at", f"{gap_seconds} seconds").alias("s")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    _run(
+    writer = (
         sessions.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_each_batch(out))
         .option("checkpointLocation", fresh_folder(spark, "checkpoint"))
         .trigger(availableNow=True)
-        .start()
     )
+    before = spark.conf.get(MERGE_SESSIONS_EARLY)
+    spark.conf.set(MERGE_SESSIONS_EARLY, "true")
+    try:
+        query = writer.start()  # the query keeps the settings it starts with
+    finally:
+        spark.conf.set(MERGE_SESSIONS_EARLY, before)
+    _run(query)
     return spark.read.parquet(out).select(
         "job_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "rows"
     )

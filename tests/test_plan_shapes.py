@@ -23,3 +23,19 @@ def test_heavy_hitters_first_pass_reads_only_text(spark, sf_small):
     plan = _plan(trace_audits.heavy_hitter_row_texts(spark, sf_small))
     assert "ReadSchema: struct<row_text:string>" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_aborted_attempts_find_markers_at_the_scan(spark, sf_small):
+    plan = _plan(trace_audits.aborted_attempts(spark, sf_small))
+    assert "EqualTo(row_text,>>> ABORTED <<<)" in plan
+    assert "LeftSemi" in plan
+
+
+def test_retry_statistics_never_multiply_the_lines(spark, sf_small):
+    assert "Expand" not in _plan(trace_audits.retry_statistics(spark, sf_small))
+
+
+def test_exported_jobs_are_gathered(spark, sf_small, tmp_path):
+    trace_audits.trace_export_by_job(spark, sf_small, str(tmp_path / "export"))
+    files = {folder: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "export").glob("job_id=*")}
+    assert files and set(files.values()) == {1}
