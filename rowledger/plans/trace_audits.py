@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowledger.operators import row_sketches
 from rowledger.operators import trace_audits as ta
 from rowledger.operators.trace import committed_trace as _committed_trace
 from rowledger.plans.generators import READ_BY_FORMAT_SQL, resolved_configs
@@ -266,6 +267,17 @@ def attempt_commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.attempt_commit_lag(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "commit_receipts"))
 
 
+def replay_differences(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Per restarted run, whether the epochs it replayed hold the rows that the run before it had committed.
+
+    The sketches are kept in ``table_dir`` (a new folder by default), so other runs and
+    ranges of epochs can be compared without reading the trace again.
+    """
+    out = table_dir or fresh_folder(spark, "epoch-sketches")
+    row_sketches.epoch_sketches(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "commit_receipts")).write.parquet(out)
+    return row_sketches.replay_differences(spark.read.parquet(out), _t(spark, data_dir, "sink_jobs"))
+
+
 def continuous_pacing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous-source partitions that traced more than two rows in a one-second epoch."""
     return ta.continuous_pacing_violations(_t(spark, data_dir, "trace_rows"), _t(spark, data_dir, "sink_jobs"))
@@ -283,6 +295,19 @@ WHERE t.task_token IS NOT NULL AND t.row_text <> '>>> ABORTED <<<'
 
 _CT = "WITH ct AS (" + COMMITTED_TRACE_SQL + ")\n"
 
+# Exact counts, which the sketches equal for up to 4096 rows.
+REPLAY_DIFFERENCES_SQL = _CT + """,
+r AS (SELECT DISTINCT job_id, epoch_id, row_text FROM ct WHERE epoch_id IS NOT NULL),
+p AS (SELECT DISTINCT j.job_id, j.resumed_from AS previous_job_id, a.epoch_id
+      FROM sink_jobs j JOIN r a ON a.job_id = j.job_id JOIN r b ON b.job_id = j.resumed_from AND b.epoch_id = a.epoch_id),
+u AS (SELECT p.job_id, p.previous_job_id, r.epoch_id, r.row_text,
+             bool_or(r.job_id = p.job_id) AS now, bool_or(r.job_id = p.previous_job_id) AS before
+      FROM p JOIN r ON r.epoch_id = p.epoch_id AND r.job_id IN (p.job_id, p.previous_job_id) GROUP BY ALL)
+SELECT job_id, previous_job_id, count(DISTINCT epoch_id) AS epochs, count(*) FILTER (WHERE now AND before) AS both,
+       count(*) FILTER (WHERE NOT now) AS only_previous, count(*) FILTER (WHERE NOT before) AS only_this
+FROM u GROUP BY ALL
+"""
+
 JOB_COMMIT_SUMMARY_SQL = """
 WITH dr AS (SELECT DISTINCT * FROM commit_receipts),
 r AS (SELECT *, lower(trim(status)) AS s FROM dr),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rowledger.operators import row_sketches
 from rowledger.plans import trace_audits
 from tests.compare import duck
 
@@ -54,3 +55,20 @@ def test_heavy_hitters_within_bounds(spark, request, which):
             assert text not in got
     for text, c in got.items():
         assert abs(c - counts[text]) <= 0.0001 * total
+
+
+def test_replay_differences_of_large_epochs(spark):
+    # Made up: the restarted run wrote half of epoch 1 again, all of epoch 2, and epoch 3 for the first time.
+    rows = "select {0} as job_id, {1}L as epoch_id, 0 as partition_id, {0} as task_token, concat('row ', id) as row_text from range({2}, {3})"
+    parts = [("'old'", 1, 0, 20000), ("'new'", 1, 10000, 30000), ("'old'", 2, 0, 500), ("'new'", 2, 0, 500), ("'new'", 3, 0, 900)]
+    trace = spark.sql(" union all ".join(rows.format(*p) for p in parts))
+    receipts = trace.select("job_id", "epoch_id", "task_token").distinct().selectExpr("*", "'committed' as status")
+    jobs = spark.createDataFrame([("old", None), ("new", "old"), ("new", "old"), ("late", "gone")], "job_id string, resumed_from string")
+    sketches = row_sketches.epoch_sketches(trace, receipts)
+    [found] = row_sketches.replay_differences(sketches, jobs).collect()
+    assert (found.job_id, found.previous_job_id, found.epochs) == ("new", "old", 2)
+    for got, exact in ((found.both, 10500), (found.only_previous, 10000), (found.only_this, 10000)):
+        assert abs(got - exact) <= 0.1 * exact
+    [second] = row_sketches.replay_differences(sketches, jobs, first_epoch=2).collect()
+    assert (second.epochs, second.both, second.only_previous, second.only_this) == (1, 500, 0, 0)
+    assert row_sketches.replay_differences(sketches, jobs, last_epoch=0).isEmpty()
