@@ -48,20 +48,18 @@ def follow_commits(lines: DataFrame, receipts: DataFrame, runs: DataFrame, folde
     """
     spark = lines.sparkSession
     columns = {"lines": SCHEMAS["trace_rows"].fieldNames(), "receipts": SCHEMAS["commit_receipts"].fieldNames()}
-    arrivals = lines.select(F.struct(*columns["lines"]).alias("lines")).unionByName(receipts.select(F.struct(*columns["receipts"]).alias("receipts")), True)
+    arrivals = lines.withColumn("kind", F.lit("lines")).unionByName(receipts.withColumn("kind", F.lit("receipts")), True)
 
     def arrived(kind: str, touched: DataFrame) -> DataFrame:
         """All that has arrived for some epochs, in this batch or before."""
-        return spark.read.parquet(f"{folder}/{kind}").join(touched, EPOCH, "left_semi")
+        return spark.read.parquet(f"{folder}/arrived").where(F.col("kind") == kind).join(touched, EPOCH, "left_semi")
 
     def update(batch: DataFrame, version: int) -> None:
-        batch.persist()
-        for kind, names in columns.items():
-            own = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*").where("epoch_id is not null").join(runs, "job_id")
-            own.select("checkpoint", *names).write.mode("overwrite").parquet(f"{folder}/{kind}/version={version}")
-        batch.unpersist()
-        keys = [spark.read.parquet(f"{folder}/{kind}/version={version}").select(*EPOCH) for kind in columns]
-        keys[0].union(keys[1]).distinct().write.mode("overwrite").parquet(f"{folder}/touched/version={version}")
+        # Filed in one pass, so no task holds its share of the batch.
+        own = batch.where("epoch_id is not null").join(runs, "job_id")
+        own.write.mode("overwrite").parquet(f"{folder}/arrived/version={version}")
+        keys = spark.read.parquet(f"{folder}/arrived/version={version}").select(*EPOCH)
+        keys.distinct().write.mode("overwrite").parquet(f"{folder}/touched/version={version}")
         touched = spark.read.parquet(f"{folder}/touched/version={version}")
         found = [arrived(kind, touched).select(*names) for kind, names in columns.items()]
         committed_rows(*found, runs).write.mode("overwrite").parquet(f"{folder}/rows/version={version}")

@@ -54,3 +54,13 @@ def test_lasting_slowdowns_are_told_from_passing_ones(spark):
     found = slowdowns(logs).where("slower").collect()
     assert [(r.checkpoint, r.batch_id, r.batches_before, r.batches_after) for r in found] == [("lasting", 30, 30, 30)]
     assert round(found[0].seconds_before, 1) == 1.1 and round(found[0].seconds_after, 1) == 4.1
+
+
+
+def test_arrivals_are_filed_without_holding_them(spark, sf_small, monkeypatch):
+    def held(*_):
+        raise AssertionError("a batch was kept in memory")
+
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), name, held)
+    assert_same_rows(committed_table.committed_stream_table(spark, sf_small), sf_small, committed_table.COMMITTED_STREAM_TABLE_SQL)
