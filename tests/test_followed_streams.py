@@ -64,3 +64,12 @@ def test_arrivals_are_filed_without_holding_them(spark, sf_small, monkeypatch):
     for name in ("persist", "cache"):
         monkeypatch.setattr(type(spark.range(1)), name, held)
     assert_same_rows(committed_table.committed_stream_table(spark, sf_small), sf_small, committed_table.COMMITTED_STREAM_TABLE_SQL)
+
+
+def test_sessions_are_merged_in_small_shares_of_the_input(spark, sf_small, monkeypatch):
+    sessions, read = [], trace_streams.table_stream
+    monkeypatch.setattr(trace_streams, "table_stream", lambda session, *rest: sessions.append(session) or read(session, *rest))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert trace_streams.trace_write_sessions(spark, sf_small).count() > 0
+    assert sessions[0].conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
