@@ -56,6 +56,17 @@ def test_lasting_slowdowns_are_told_from_passing_ones(spark):
     assert round(found[0].seconds_before, 1) == 1.1 and round(found[0].seconds_after, 1) == 4.1
 
 
+def test_a_trigger_counts_windows_in_few_tasks(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(trace_streams, "fresh_folder", lambda _, name: str(tmp_path / name))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        trace_streams.watermarked_throughput(spark, sf_small)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]) == 8
+
 
 def test_arrivals_are_filed_without_holding_them(spark, sf_small, monkeypatch):
     def held(*_):
