@@ -147,8 +147,14 @@ def aborted_attempts(trace: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(df: DataFrame) -> DataFrame:
-    """Rows that occur more than once verbatim (all columns, nulls equal), with their count."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Rows that occur more than once verbatim (all columns, nulls equal), with their count.
+
+    Equal rows have equal hashes, so only rows whose hash repeats are compared in full.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("_hash")
+    rows = hashed.join(repeated, "_hash", "left_semi")
+    return rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def duplicate_receipts(receipts: DataFrame) -> DataFrame:

@@ -39,3 +39,8 @@ def test_exported_jobs_are_gathered(spark, sf_small, tmp_path):
     trace_audits.trace_export_by_job(spark, sf_small, str(tmp_path / "export"))
     files = {folder: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "export").glob("job_id=*")}
     assert files and set(files.values()) == {1}
+
+
+def test_duplicates_are_looked_for_by_hash_first(spark, sf_small):
+    plan = _plan(trace_audits.duplicate_trace_lines(spark, sf_small))
+    assert "HashAggregate(keys=[_hash" in plan and "LeftSemi" in plan
