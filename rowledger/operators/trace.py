@@ -48,10 +48,9 @@ def committed_trace(trace: DataFrame, receipts: DataFrame, distinct: bool = True
     """
     tokens = committed_tokens(receipts).alias("c")
     lines = trace.where(F.col("task_token").isNotNull() & (F.col("row_text") != ABORT_MARKER)).alias("t")
-    cond = (
-        (F.col("t.job_id") == F.col("c.job_id"))
-        & F.col("t.epoch_id").eqNullSafe(F.col("c.epoch_id"))
-        & (F.col("t.task_token") == F.col("c.task_token"))
-    )
+    # Lines meet their receipts by job and token alone, so a join that deals them out leaves exact repeats
+    # together, and they need not be dealt out again. The epochs are compared within each pair.
+    same_epoch = F.coalesce(F.col("t.epoch_id") == F.col("c.epoch_id"), F.col("t.epoch_id").isNull() & F.col("c.epoch_id").isNull())
+    cond = (F.col("t.job_id") == F.col("c.job_id")) & (F.col("t.task_token") == F.col("c.task_token")) & same_epoch
     out = lines.join(tokens, cond, "left_semi").select(*[F.col(f"t.{c}") for c in trace.columns])
     return out.distinct() if distinct else out

@@ -44,3 +44,14 @@ def test_exported_jobs_are_gathered(spark, sf_small, tmp_path):
 def test_duplicates_are_looked_for_by_hash_first(spark, sf_small):
     plan = _plan(trace_audits.duplicate_trace_lines(spark, sf_small))
     assert "HashAggregate(keys=[_hash" in plan and "LeftSemi" in plan
+
+
+def test_committed_lines_are_dealt_out_once(spark, sf_small):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as with many receipts
+    try:
+        plan = _plan(trace_audits.committed_trace(spark, sf_small))
+    finally:
+        spark.conf.set(key, before)
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "row_text" in line]
