@@ -38,19 +38,22 @@ def committed_tokens(receipts: DataFrame) -> DataFrame:
     )
 
 
-def committed_trace(trace: DataFrame, receipts: DataFrame, distinct: bool = True) -> DataFrame:
+def committed_trace(trace: DataFrame, receipts: DataFrame, distinct: bool = True, by_token: bool = False) -> DataFrame:
     """Trace lines that a commit counted, columns unchanged.
 
     With ``distinct`` (the default, for ingested logs where a line can be
     delivered twice) exact repeats count once. The sink's own tables hold every
     line exactly as written, so reading them back keeps repeats: two equal
     input rows are two lines.
+
+    With ``by_token`` lines meet their receipts by job and token alone, and epochs are compared within
+    each pair. A join that deals lines out then leaves repeats together: one shuffle instead of two.
     """
     tokens = committed_tokens(receipts).alias("c")
     lines = trace.where(F.col("task_token").isNotNull() & (F.col("row_text") != ABORT_MARKER)).alias("t")
-    # Lines meet their receipts by job and token alone, so a join that deals them out leaves exact repeats
-    # together, and they need not be dealt out again. The epochs are compared within each pair.
-    same_epoch = F.coalesce(F.col("t.epoch_id") == F.col("c.epoch_id"), F.col("t.epoch_id").isNull() & F.col("c.epoch_id").isNull())
+    same_epoch = F.col("t.epoch_id").eqNullSafe(F.col("c.epoch_id"))
+    if by_token:
+        same_epoch = F.coalesce(F.col("t.epoch_id") == F.col("c.epoch_id"), F.col("t.epoch_id").isNull() & F.col("c.epoch_id").isNull())
     cond = (F.col("t.job_id") == F.col("c.job_id")) & (F.col("t.task_token") == F.col("c.task_token")) & same_epoch
     out = lines.join(tokens, cond, "left_semi").select(*[F.col(f"t.{c}") for c in trace.columns])
     return out.distinct() if distinct else out

@@ -125,5 +125,5 @@ def epoch_latency_forecast(spark: SparkSession, data_dir: str, window: int = FOR
 
 def trace_row_field_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed trace lines turned back into typed fields by their job's input schema."""
-    trace = committed_trace(read_table(spark, data_dir, "trace_rows"), read_table(spark, data_dir, "commit_receipts"))
+    trace = committed_trace(read_table(spark, data_dir, "trace_rows"), read_table(spark, data_dir, "commit_receipts"), by_token=True)
     return parse_fields(trace, read_table(spark, data_dir, "sink_jobs"))

@@ -1,6 +1,6 @@
 """Plan checks: filters and column pruning reach the Parquet scans."""
 
-from rowledger.plans import trace_audits
+from rowledger.plans import insights, trace_audits
 
 
 def _plan(df) -> str:
@@ -51,7 +51,7 @@ def test_committed_lines_are_dealt_out_once(spark, sf_small):
     before = spark.conf.get(key)
     spark.conf.set(key, "-1")  # as with many receipts
     try:
-        plan = _plan(trace_audits.committed_trace(spark, sf_small))
+        plan = _plan(insights.trace_row_field_parse(spark, sf_small))
     finally:
         spark.conf.set(key, before)
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "row_text" in line]
