@@ -4,6 +4,7 @@ import threading
 import time
 
 from rowledger.operators.sink import read_receipts, stream_trace
+from rowledger.plans.paced_jobs import landed_rows
 from rowledger.plans.stream_jobs import QUERIES_AT_ONCE, run_per_request
 from rowledger.sources.sequence import sequence_stream
 
@@ -29,3 +30,16 @@ def test_stream_epochs_need_no_python_format(spark, tmp_path):
     assert "ForeachBatch" in query.lastProgress["sink"]["description"]
     receipts = read_receipts(spark, f"{tmp_path}/t").select("epoch_id", "partition_id", "status", "row_count").collect()
     assert sorted(map(tuple, receipts)) == [(0, p, "committed", 2) for p in range(3)]
+
+
+def test_landed_rows_leave_out_files_that_no_epoch_committed(spark, tmp_path):
+    for config_id in (1, 2):
+        rows = sequence_stream(spark, 1, 2, with_keys=True).select("partition", "row", "string_value")
+        out = rows.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/c{config_id}")
+        out.trigger(once=True).start(f"{tmp_path}/t/config_id={config_id}").awaitTermination()
+    stray = spark.createDataFrame([(1, 99, "made up for the test")], "partition int, row bigint, string_value string")
+    stray.write.parquet(f"{tmp_path}/stray")
+    for file in (tmp_path / "stray").glob("part-*.parquet"):
+        (tmp_path / "t/config_id=1" / file.name).write_bytes(file.read_bytes())
+    found = landed_rows(spark, f"{tmp_path}/t").select("config_id", "row").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 2), (2, 1), (2, 2)]
