@@ -4,6 +4,7 @@ import threading
 import time
 
 from rowledger.operators.sink import read_receipts, stream_trace
+from rowledger.plans import paced_jobs
 from rowledger.plans.paced_jobs import landed_rows
 from rowledger.plans.stream_jobs import QUERIES_AT_ONCE, run_per_request
 from rowledger.sources.sequence import sequence_stream
@@ -43,3 +44,18 @@ def test_landed_rows_leave_out_files_that_no_epoch_committed(spark, tmp_path):
         (tmp_path / "t/config_id=1" / file.name).write_bytes(file.read_bytes())
     found = landed_rows(spark, f"{tmp_path}/t").select("config_id", "row").collect()
     assert sorted(map(tuple, found)) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_resumed_paced_requests_share_one_query(spark, sf_small, monkeypatch):
+    started, run = [], paced_jobs._run_until
+
+    def counted(start, done):
+        started.append(start)
+        run(start, done)
+
+    monkeypatch.setattr(paced_jobs, "_run_until", counted)
+    rows = paced_jobs.continuous_resume(spark, sf_small, horizon=4).select("config_id", "partition", "row").collect()
+    requests = paced_jobs.continuous_requests(spark, sf_small)
+    expected = [(r.config_id, p, n) for r in requests for p in range(1, r.partitions + 1) for n in range(r.start_at + 1, min(r.start_at + 4, r.end_at) + 1)]
+    assert len(requests) > 1 and len(started) == 2
+    assert sorted(map(tuple, rows)) == sorted(expected)
