@@ -3,7 +3,9 @@
 import threading
 import time
 
-from rowledger.operators.sink import read_receipts, stream_trace
+from pyspark.sql.readwriter import DataFrameWriter
+
+from rowledger.operators.sink import read_receipts, stream_trace, write_trace
 from rowledger.plans import paced_jobs
 from rowledger.plans.paced_jobs import landed_rows
 from rowledger.plans.stream_jobs import QUERIES_AT_ONCE, run_per_request
@@ -33,6 +35,14 @@ def test_stream_epochs_need_no_python_format(spark, tmp_path):
     assert sorted(map(tuple, receipts)) == [(0, p, "committed", 2) for p in range(3)]
 
 
+def test_batch_writes_need_no_python_format(spark, tmp_path, monkeypatch):
+    formats = []
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: formats.append(name))
+    jobs = {write_trace(spark.range(0, 4, 1, 2), f"{tmp_path}/t"): [2, 2], write_trace(spark.range(1).where("false"), f"{tmp_path}/t"): [0]}
+    receipts = read_receipts(spark, f"{tmp_path}/t").where("status = 'committed'").collect()
+    assert not formats and {job: [r.row_count for r in receipts if r.job_id == job] for job in jobs} == jobs
+
+
 def test_landed_rows_leave_out_files_that_no_epoch_committed(spark, tmp_path):
     for config_id in (1, 2):
         rows = sequence_stream(spark, 1, 2, with_keys=True).select("partition", "row", "string_value")
